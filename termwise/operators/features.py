@@ -41,6 +41,14 @@ def persistence_labels(enrollments: DataFrame, terms: DataFrame) -> DataFrame:
     return keyed.select("student_id", "term_id", "term_order", label.cast("int").alias("persisted_next_term"))
 
 
+def join_loaded(enrollments: DataFrame, students: DataFrame, terms: DataFrame) -> DataFrame:
+    """Loaded enrollments with their term_order and their student's attributes (inner joins: orphans drop out)."""
+    attrs = students.select(
+        "student_id", "program", "entry_type", "age_band", "gender", "first_gen_flag", "distance_from_campus_band"
+    )
+    return enrollments.join(attrs, "student_id", "inner").join(terms.select("term_id", "term_order"), "term_id", "inner")
+
+
 def build_feature_table(accepted: DataFrame) -> DataFrame:
     """The 32-column feature table from accepted enrollment rows that carry term_order and student attributes.
 

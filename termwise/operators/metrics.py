@@ -123,34 +123,53 @@ def ranking_metrics(
     groups: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     bounds: tuple[float, float] | None = (0.0, 1.0),
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """roc_auc and average_precision per group; null when the group lacks either class.
+    """All binary metrics per group from one pass over the rows (labels must be 0 or 1).
+
+    The rows are reduced once to distinct (group, score) counts; confusion counts at
+    ``threshold``, the Brier score and the ranking metrics are all sums over that table:
 
-    roc_auc  = sum over scores of pos * (neg below + neg at the score / 2) / (P * N)
+    roc_auc  = sum over scores of pos * (neg below + neg at the score / 2) / (P * N), null with one class
     average_precision = sum over distinct scores, descending, of (pos / P) * precision at that score
     """
     df, keys = _keys(df, groups)
     counts = score_counts(df, label, score, keys)
     cum = running_sums(counts, keys, score, ["pos", "neg"], buckets, bounds)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    s = F.col(score).cast("double")
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     neg_below = F.col("cum_neg") - F.col("neg")
     tp_at = F.col("_P") - (F.col("cum_pos") - F.col("pos"))
     fp_at = F.col("_N") - neg_below
+    above = s >= F.lit(threshold)
     with_totals = cum.join(totals, keys, "inner")
     out = with_totals.groupBy(*keys).agg(
         F.sum(pos * (neg_below.cast("double") + neg / F.lit(2.0))).alias("_auc_num"),
         F.sum(F.when(F.col("pos") > 0, pos * tp_at.cast("double") / (tp_at + fp_at).cast("double")).otherwise(F.lit(0.0))).alias("_ap_num"),
+        F.sum(pos * F.pow(s - F.lit(1.0), 2) + neg * F.pow(s, 2)).alias("_sq"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
         F.first("_P").alias("_P"),
         F.first("_N").alias("_N"),
     )
+    P, N = F.col("_P").cast("double"), F.col("_N").cast("double")
     both = (F.col("_P") > 0) & (F.col("_N") > 0)
     res = out.select(
         *keys,
-        F.when(both, F.col("_auc_num") / (F.col("_P").cast("double") * F.col("_N").cast("double"))).alias("roc_auc"),
-        F.when(F.col("_P") > 0, F.col("_ap_num") / F.col("_P").cast("double")).alias("average_precision"),
+        (F.col("_P") + F.col("_N")).alias("n"),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
+        (P / (P + N)).alias("positive_rate"),
+        (F.col("_sq") / (P + N)).alias("brier_score"),
+        F.when(both, F.col("_auc_num") / (P * N)).alias("roc_auc"),
+        F.when(F.col("_P") > 0, F.col("_ap_num") / P).alias("average_precision"),
     )
-    return _drop_all(res, groups)
+    return _drop_all(with_rates(res), groups)
 
 
 def binary_metrics(
@@ -161,14 +180,11 @@ def binary_metrics(
     threshold: float = 0.5,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Confusion counts, rates, brier_score, roc_auc and average_precision per group."""
-    counts = confusion_counts(df, label, prob, groups, threshold)
-    ranking = ranking_metrics(df, label, prob, groups, buckets)
-    if groups:
-        return counts.join(ranking, list(groups), "left")
-    return counts.select(
-        "*", ranking.select("roc_auc").scalar().alias("roc_auc"), ranking.select("average_precision").scalar().alias("average_precision")
-    )
+    """n, confusion counts, positive_rate, precision, recall, f1, brier_score, roc_auc, average_precision per group.
+
+    Rows whose label is neither 0 nor 1 are ignored.
+    """
+    return ranking_metrics(df.where(F.col(label).isin(0, 1)), label, prob, groups, buckets, (0.0, 1.0), threshold)
 
 
 METRIC_ORDER = (

@@ -270,10 +270,31 @@ def validation_report(
     )
 
 
+def failure_counts(
+    enrollments: DataFrame,
+    students: DataFrame,
+    terms: DataFrame,
+    checks: tuple[str, ...] = CHECK_NAMES,
+) -> dict[str, int]:
+    """Failing-row count per check from one aggregation (no samples); checks with no failure count 0."""
+    failures = failing_rows_long(enrollments, students, terms).where(F.col("check_name").isin(*checks))
+    found = {r["check_name"]: r["n"] for r in failures.groupBy("check_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {c: int(found.get(c, 0)) for c in checks}
+
+
 class ValidationFailed(RuntimeError):
     """Raised by the gate when a check fails; downstream jobs must not run."""
 
 
+def gate(enrollments: DataFrame, students: DataFrame, terms: DataFrame, checks: tuple[str, ...] = CHECK_NAMES) -> dict[str, int]:
+    """Raise ValidationFailed when any of ``checks`` finds a failing row; return the counts otherwise."""
+    counts = failure_counts(enrollments, students, terms, checks)
+    failed = {k: v for k, v in counts.items() if v}
+    if failed:
+        raise ValidationFailed("validation failed: " + ", ".join(f"{k}={v}" for k, v in failed.items()))
+    return counts
+
+
 def require_passing(report: DataFrame, checks: tuple[str, ...] | None = None) -> list:
     """Collect the (one row per check) report and raise if any selected check failed."""
     rows = report.collect()

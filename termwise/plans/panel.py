@@ -155,15 +155,20 @@ def persistence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gate on the loaded panel, build the 32-column feature table and write it partitioned by term_order."""
-    panel = reviewed_panel(spark, data_dir)
-    loaded_enrollments = panel.accepted_enrollment_rows
-    report = quality.validation_report(loaded_enrollments, panel.accepted_students, panel.terms)
-    quality.require_passing(report, FEATURE_GATE)
+    """Load the panel, gate on the loaded tables, build the 32-column feature table and write it by term_order.
+
+    The loaded tables are written once and read back, so the gate and the feature build
+    scan compact typed tables instead of re-running the review of the raw export.
+    """
     out = out_dir or work_path(spark, "feature-table")
-    table = features.build_feature_table(panel.accepted_enrollments)
-    table.write.mode("overwrite").partitionBy("term_order").parquet(out)
-    return spark.read.parquet(out).select(*spec.FEATURE_TABLE_COLUMNS)
+    paths = write_loaded_panel(reviewed_panel(spark, data_dir), f"{out}/loaded")
+    terms = spark.read.parquet(paths["terms"])
+    students = spark.read.parquet(paths["students"])
+    enrollments = spark.read.parquet(paths["enrollments"])
+    quality.gate(enrollments, students, terms, FEATURE_GATE)
+    table = features.build_feature_table(features.join_loaded(enrollments, students, terms))
+    table.write.mode("overwrite").partitionBy("term_order").parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features").select(*spec.FEATURE_TABLE_COLUMNS)
 
 
 def time_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:

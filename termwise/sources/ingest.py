@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -304,8 +305,15 @@ def write_loaded_panel(panel: ReviewedPanel, out_dir: str) -> dict[str, str]:
         "enrollments": f"{out}/enrollments",
         "quarantine": f"{out}/quarantine",
     }
-    panel.terms.write.mode("overwrite").parquet(paths["terms"])
-    panel.accepted_students.write.mode("overwrite").parquet(paths["students"])
-    panel.accepted_enrollment_rows.write.mode("overwrite").parquet(paths["enrollments"])
-    panel.quarantine().write.mode("overwrite").parquet(paths["quarantine"])
+    # The reviewed rows feed three writes; keep them for the duration instead of reviewing three times.
+    panel.students.persist(StorageLevel.MEMORY_AND_DISK)
+    panel.enrollments.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        panel.terms.write.mode("overwrite").parquet(paths["terms"])
+        panel.accepted_students.write.mode("overwrite").parquet(paths["students"])
+        panel.accepted_enrollment_rows.write.mode("overwrite").parquet(paths["enrollments"])
+        panel.quarantine().write.mode("overwrite").parquet(paths["quarantine"])
+    finally:
+        panel.enrollments.unpersist()
+        panel.students.unpersist()
     return paths

@@ -7,7 +7,6 @@ every evaluation is a grouped aggregation over the scored rows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,7 +207,7 @@ def version_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("tier") == "high").cast("double")).alias("share_high"),
         F.avg((F.col("tier") == F.col("_active_tier")).cast("double")).alias("tier_agreement"),
     )
-    ranking = metrics.ranking_metrics(long, spec.LABEL, "p", ["model_version"])
+    ranking = metrics.ranking_metrics(long, spec.LABEL, "p", ["model_version"]).select("model_version", "roc_auc")
     return quality.join(ranking, "model_version", "left").select(
         "model_version", "n", "roc_auc", "brier_score", "share_low", "share_medium", "share_high", "tier_agreement"
     ).orderBy("model_version")
@@ -287,11 +286,3 @@ def risk_thresholds_approx(
     rows, _ = _validation_scored(spark, data_dir)
     q = F.percentile_approx(F.col("risk_probability"), F.array(*[F.lit(x) for x in quantiles]), accuracy)
     return rows.agg(q.alias("_q")).select(F.col("_q")[0].alias("low_max"), F.col("_q")[1].alias("medium_max"))
-
-
-def write_json(path: str, payload: dict) -> None:
-    """Small metadata documents (model cards, run parameters) are written through Spark as one JSON row."""
-    from pyspark.sql import SparkSession as _S
-
-    spark = _S.getActiveSession()
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string").coalesce(1).write.mode("overwrite").text(path)

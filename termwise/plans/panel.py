@@ -171,6 +171,17 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/features").select(*spec.FEATURE_TABLE_COLUMNS)
 
 
+def export_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Write the feature table as CSV or Parquet, partitioned by term_order, and return what was written."""
+    from termwise.sources.sinks import export
+
+    out = out_dir or work_path(spark, f"features-{fmt}")
+    export(feature_rows(spark, data_dir), out, fmt, ("term_order",))
+    reader = spark.read.option("header", True).schema(feature_rows(spark, data_dir).schema) if fmt == "csv" else spark.read
+    written = reader.csv(out) if fmt == "csv" else reader.parquet(out)
+    return written.select(*spec.FEATURE_TABLE_COLUMNS)
+
+
 def time_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.time_split_counts(feature_rows(spark, data_dir))
 

@@ -8,9 +8,12 @@ from termwise.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="termwise-tests")
+    scratch = tempfile.mkdtemp(prefix="termwise-tests-")
+    session = local_session(
+        cores=8, shuffle_partitions=8, app="termwise-tests", extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"}
+    )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termwise-tests-"))
+    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
@@ -27,4 +30,4 @@ def small_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")

@@ -70,3 +70,86 @@ def additivity_check(features: DataFrame, card: Scorecard, tolerance: float = 1e
         .otherwise("unknown")
     )
     return agg.select("max_error_log_odds", "max_error_probability", scale.alias("score_scale"))
+
+
+def permutation_contributions(
+    rows: DataFrame,
+    background: list[dict],
+    inputs: tuple[str, ...],
+    score,
+    keys: tuple[str, ...] = ("student_id", "term_id"),
+    seed: int = spec.SEED,
+) -> DataFrame:
+    """Model-agnostic Shapley values by antithetic permutation sampling (Strumbelj and Kononenko, 2014).
+
+    For each row a seeded permutation of the inputs and its reverse are walked one input at a
+    time; at step j the first j inputs of the walk come from the row and the rest from each
+    background row, and the model's mean score over the background is v(j). The input added
+    at step j receives v(j + 1) - v(j), averaged over the two walks, so the base value v(0)
+    plus the contributions rebuilds the row's own score exactly.
+
+    ``background`` is a small, fixed-size list of input rows (the background sample); each
+    row is expanded row-locally into walks x steps x background composites, so the cost is
+    linear in the rows explained and no join pairs them. ``score`` maps a Column getter
+    ``col(name)`` to the model score of a composite row (a Column).
+    """
+    m = len(inputs)
+    names = list(inputs)
+    bg = F.array(
+        *[F.struct(*[F.lit(b.get(f)).cast("double" if f not in ("program", "entry_type") else "string").alias(f) for f in names]) for b in background]
+    )
+    ranks = F.array_sort(
+        F.array(*[F.struct(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)])
+    )
+    order = F.transform(ranks, lambda e: e["i"])
+    # Each input's place in the forward walk, computed once per row before the expansion.
+    base = rows.select(*keys, *[F.col(f).alias(f"_x_{f}") for f in names], order.alias("_order")).select(
+        "*", *[(F.array_position(F.col("_order"), F.lit(i)) - 1).cast("int").alias(f"_p{i}") for i in range(m)]
+    )
+    walks = base.select(
+        *keys,
+        "_order",
+        *[f"_x_{f}" for f in names],
+        *[f"_p{i}" for i in range(m)],
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_dir"),
+    ).select(
+        *keys,
+        "_order",
+        "_dir",
+        *[f"_x_{f}" for f in names],
+        # Position of input i in this walk: its place in the permutation, or in the reverse.
+        *[F.when(F.col("_dir") == 0, F.col(f"_p{i}")).otherwise(F.lit(m - 1) - F.col(f"_p{i}")).alias(f"_q{i}") for i in range(m)],
+        F.explode(F.sequence(F.lit(0), F.lit(m))).alias("_j"),
+    )
+    steps_from_row = walks.select(
+        *keys,
+        "_order",
+        "_dir",
+        "_j",
+        *[F.when(F.col(f"_q{i}") < F.col("_j"), F.col(f"_x_{names[i]}")).alias(f"_r_{names[i]}") for i in range(m)],
+        *[(F.col(f"_q{i}") < F.col("_j")).alias(f"_t_{names[i]}") for i in range(m)],
+    )
+    expanded = steps_from_row.select("*", F.explode(bg).alias("_b"))
+    composite = {f: F.when(F.col(f"_t_{f}"), F.col(f"_r_{f}")).otherwise(F.col("_b")[f]) for f in names}
+    scored = expanded.select(*keys, "_order", "_dir", "_j", score(lambda f: composite[f]).alias("_s"))
+    v = scored.groupBy(*keys, "_order", "_dir", "_j").agg(F.avg("_s").alias("_v"))
+    walk = Window.partitionBy(*keys, "_dir").orderBy("_j")
+    steps = v.select(
+        *keys,
+        "_dir",
+        "_j",
+        "_v",
+        (F.lead("_v").over(walk) - F.col("_v")).alias("_gain"),
+        F.when(F.col("_j") < m, F.when(F.col("_dir") == 0, F.col("_order")[F.col("_j")]).otherwise(
+            F.col("_order")[F.lit(m - 1) - F.col("_j")]
+        )).alias("_input"),
+    )
+    name_of = F.create_map(*[x for i, f in enumerate(names) for x in (F.lit(i), F.lit(f))])
+    contributions = steps.where(F.col("_j") < m).groupBy(*keys, "_input").agg(F.avg("_gain").alias("contribution"))
+    ends = steps.groupBy(*keys).agg(
+        F.avg(F.when(F.col("_j") == 0, F.col("_v"))).alias("base_value"),
+        F.avg(F.when(F.col("_j") == m, F.col("_v"))).alias("score"),
+    )
+    return contributions.join(ends, list(keys)).select(
+        *keys, name_of[F.col("_input")].alias("feature"), "contribution", "base_value", "score"
+    )

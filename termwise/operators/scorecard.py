@@ -63,16 +63,20 @@ class Scorecard:
 
     def contribution(self, feature: str) -> Column:
         """Log-odds contribution of one input as a non-null double column."""
+        return self.contribution_of(feature, F.col(feature))
+
+    def contribution_of(self, feature: str, value: Column) -> Column:
+        """Log-odds contribution of ``value`` taken as input ``feature``."""
         if feature in self.numeric:
             center, scale, weight = self.numeric[feature]
             if center is None or scale is None or scale == 0:
                 return F.lit(0.0)
-            x = F.col(feature).cast("double")
+            x = value.cast("double")
             return F.coalesce(F.lit(weight) * (x - F.lit(center)) / F.lit(scale), F.lit(0.0))
         if feature in self.categories and self.categories[feature]:
             weights = self.categories[feature]
             lookup = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
-            return F.coalesce(lookup[F.col(feature)], F.lit(0.0))
+            return F.coalesce(lookup[value], F.lit(0.0))
         return F.lit(0.0)
 
     def contributions(self) -> list[tuple[str, Column]]:

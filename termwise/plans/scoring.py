@@ -235,6 +235,29 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.global_importance(rows, card)
 
 
+def permutation_contributions(spark: SparkSession, data_dir: str, background_rows: int = 100) -> DataFrame:
+    """Permutation Shapley values of the active model's calibrated probability for every test row.
+
+    The background is the reproducible training sample; each test row costs
+    2 x 22 x ``background_rows`` model evaluations, computed as one distributed plan.
+    """
+    card = active_card(spark, data_dir)
+    rows = feature_rows(spark, data_dir)
+    train = rows.where(F.col(spec.LABEL).isNotNull() & (F.col("term_order") <= card.train_max_term_order))
+    keys = explain.background_sample(train, background_rows)
+    inputs = spec.MODEL_INPUTS
+    background = [r.asDict() for r in train.join(keys, ["student_id", "term_id"], "left_semi").select(*inputs).collect()]
+    test = rows.where(F.col(spec.LABEL).isNotNull() & (F.col("term_order") > card.validation_max_term_order))
+
+    def score(col):
+        margin = F.lit(card.intercept)
+        for f in inputs:
+            margin = margin + card.contribution_of(f, col(f))
+        return card.calibrated(margin)
+
+    return explain.permutation_contributions(test, background, inputs, score)
+
+
 def additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.additivity_check(feature_rows(spark, data_dir), active_card(spark, data_dir))
 

@@ -178,21 +178,23 @@ def intervention_grid(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.explode("_tiers").alias("risk_category"),
     )
     rows = targets.join(stats, "risk_category", "inner").where(F.col("n") > 0)
-    baseline = F.col("_non_persisting").cast("double")
-    effect = F.lit(1.0) - F.col("participation_rate") * F.col("relative_risk_reduction")
+    # Decimal arithmetic keeps products, sums and the half-away rounding exact (2003 * 0.075 is 150.225).
+    dec = "decimal(38,12)"
+    baseline = F.col("_non_persisting").cast(dec)
+    effect = F.lit(1).cast(dec) - F.col("participation_rate").cast("decimal(20,10)") * F.col("relative_risk_reduction").cast("decimal(20,10)")
     per_tier = rows.select(
         "scenario_id",
         "risk_category",
         "n",
         baseline.alias("baseline_attrition"),
-        (baseline * effect).alias("scenario_attrition"),
-    ).withColumn("students_retained", F.col("baseline_attrition") - F.col("scenario_attrition"))
+        (baseline * effect).cast(dec).alias("scenario_attrition"),
+    ).withColumn("students_retained", (F.col("baseline_attrition") - F.col("scenario_attrition")).cast(dec))
     totals = per_tier.groupBy("scenario_id").agg(
         F.lit("all").alias("risk_category"),
         F.sum("n").alias("n"),
-        F.sum("baseline_attrition").alias("baseline_attrition"),
-        F.sum("scenario_attrition").alias("scenario_attrition"),
-        F.sum("students_retained").alias("students_retained"),
+        F.sum("baseline_attrition").cast(dec).alias("baseline_attrition"),
+        F.sum("scenario_attrition").cast(dec).alias("scenario_attrition"),
+        F.sum("students_retained").cast(dec).alias("students_retained"),
     )
     order = F.create_map(*[x for i, t in enumerate((*spec.RISK_TIERS, "all")) for x in (F.lit(t), F.lit(i))])
     return (
@@ -201,9 +203,9 @@ def intervention_grid(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
             "scenario_id",
             "risk_category",
             "n",
-            round_half_away(F.col("baseline_attrition"), 2).alias("baseline_attrition"),
-            round_half_away(F.col("scenario_attrition"), 2).alias("scenario_attrition"),
-            round_half_away(F.col("students_retained"), 2).alias("students_retained"),
+            round_half_away(F.col("baseline_attrition"), 2).cast("double").alias("baseline_attrition"),
+            round_half_away(F.col("scenario_attrition"), 2).cast("double").alias("scenario_attrition"),
+            round_half_away(F.col("students_retained"), 2).cast("double").alias("students_retained"),
         )
         .orderBy("scenario_id", order[F.col("risk_category")])
     )

@@ -26,6 +26,18 @@ OVER_FEATURE_TABLE = (
 )
 
 
+# Queries whose SQL also reads the scored-cohort CTEs (the active score card).
+OVER_SCORED_COHORT = (
+    "score_cohort",
+    "risk_distribution",
+    "confusion_by_threshold",
+    "metrics_by_term",
+    "evaluation_report",
+    "error_analysis",
+    "intervention_grid",
+)
+
+
 def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
@@ -39,6 +51,11 @@ def reference_sql(query: str) -> str:
     if query == "feature_table":
         return feature_table_sql()
     body = _read(query)
+    if query in OVER_SCORED_COHORT:
+        ctes = _read("feature_table_ctes") + ",\n" + _read("scored_cohort_ctes")
+        if body.upper().startswith("WITH "):
+            return "WITH " + ctes + ",\n" + body[5:]
+        return "WITH " + ctes + "\n" + body
     if query in OVER_FEATURE_TABLE:
         ctes = _read("feature_table_ctes")
         if body.upper().startswith("WITH "):
@@ -48,7 +65,7 @@ def reference_sql(query: str) -> str:
 
 
 def reference_sql_by_query() -> dict[str, str]:
-    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "feature_table_ctes")
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.endswith("_ctes"))
     out = {n: reference_sql(n) for n in names}
     out["feature_table"] = feature_table_sql()
     return out

@@ -282,11 +282,14 @@ def classification_report(df: DataFrame, label: str, prob: str, threshold: float
 def calibration_curve(df: DataFrame, label: str, prob: str, n_bins: int = 10) -> DataFrame:
     """Quantile-binned reliability curve; bins are right-closed and empty bins are omitted.
 
-    Edges are the 0, 1/n_bins, ..., 1 quantiles of p with linear interpolation; a row's bin
-    is the number of interior edges strictly below its p.
+    Edges are the 0, 1/n_bins, ..., 1 quantiles of p with linear interpolation (computed by
+    ``exact_quantiles``); a row's bin is the number of interior edges strictly below its p.
     """
     qs = [i / n_bins for i in range(n_bins + 1)]
-    edges = df.select(F.percentile(F.col(prob), F.array(*[F.lit(q) for q in qs])).alias("e")).scalar()
+    quantiles = exact_quantiles(df.select(prob), [], prob, qs)
+    edges = quantiles.select(
+        F.transform(F.array_sort(F.collect_list(F.struct("q", "quantile"))), lambda e: e["quantile"]).alias("e")
+    ).scalar()
     p = F.col(prob)
     # Count the interior edges strictly below p; plain comparisons, as a subquery
     # result cannot feed a higher-order function.
@@ -333,3 +336,42 @@ def confusion_by_threshold(
         ]
     )
     return with_rates(wide.select(F.inline(rows)))
+
+
+def exact_quantiles(
+    values: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """(groups..., q, quantile) with linear interpolation between order statistics (position q * (n - 1)).
+
+    Exact and distributed: values are reduced to distinct (group, value) counts, ranked by
+    range-split running sums, and each distinct value checks which of the few requested
+    ranks fall inside its own rank interval, so no task ever holds a whole group.
+    """
+    v = values.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    v, keys = _keys(v, groups)
+    counts = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    cum = running_sums(counts, keys, value, ["c"], buckets)
+    totals = counts.groupBy(*keys).agg(F.sum("c").alias("_n"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    ranked = cum.join(totals, keys, "inner").select(
+        *keys,
+        F.col(value).cast("double").alias("_v"),
+        (F.col("cum_c") - F.col("c")).alias("_start"),
+        F.col("cum_c").alias("_end"),
+        "_n",
+        F.explode(qs).alias("q"),
+    )
+    pos = F.col("q") * (F.col("_n") - 1)
+    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+    holds = lambda r: (F.col("_start") <= r) & (r < F.col("_end"))
+    picked = ranked.groupBy(*keys, "q").agg(
+        F.max(F.when(holds(lo_rank), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(hi_rank), F.col("_v"))).alias("_hi"),
+        F.first(pos - lo_rank).alias("_frac"),
+    )
+    out = picked.select(*keys, "q", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
+    return _drop_all(out, groups)

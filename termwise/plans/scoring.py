@@ -298,8 +298,11 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, data_dir: str, quantiles: tuple[float, float] = (0.6, 0.9)) -> DataFrame:
     rows, _ = _validation_scored(spark, data_dir)
-    q = F.percentile(F.col("risk_probability"), F.array(*[F.lit(x) for x in quantiles]))
-    return rows.agg(q.alias("_q")).select(F.col("_q")[0].alias("low_max"), F.col("_q")[1].alias("medium_max"))
+    q = metrics.exact_quantiles(rows.select("risk_probability"), [], "risk_probability", quantiles)
+    return q.agg(
+        F.max(F.when(F.col("q") == quantiles[0], F.col("quantile"))).alias("low_max"),
+        F.max(F.when(F.col("q") == quantiles[1], F.col("quantile"))).alias("medium_max"),
+    )
 
 
 def risk_thresholds_approx(

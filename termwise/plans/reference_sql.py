@@ -22,6 +22,7 @@ OVER_FEATURE_TABLE = (
     "time_split_counts",
     "student_outcomes",
     "entry_cohort_retention",
+    "categorical_reference",
     "feature_table",
 )
 
@@ -38,6 +39,10 @@ OVER_SCORED_COHORT = (
 )
 
 
+# Queries whose SQL reads the request-check CTEs.
+OVER_CHECKED_REQUESTS = ("validate_scoring_input", "request_error_rates")
+
+
 def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
@@ -51,6 +56,8 @@ def reference_sql(query: str) -> str:
     if query == "feature_table":
         return feature_table_sql()
     body = _read(query)
+    if query in OVER_CHECKED_REQUESTS:
+        return "WITH " + _read("request_errors_ctes") + "\n" + body
     if query in OVER_SCORED_COHORT:
         ctes = _read("feature_table_ctes") + ",\n" + _read("scored_cohort_ctes")
         if body.upper().startswith("WITH "):

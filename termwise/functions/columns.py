@@ -48,6 +48,16 @@ def failing_names(checks: Iterable[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def month_text(ts: Column) -> Column:
-    """Calendar month of a UTC timestamp as yyyy-MM."""
-    return F.date_format(ts, "yyyy-MM")
+def utc_wall_clock(ts: Column) -> Column:
+    """The timestamp shifted so that date and time fields read in UTC whatever the session time zone."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_month(ts: Column) -> Column:
+    """UTC calendar month of a timestamp as yyyy-MM."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM")
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall_clock(ts))

@@ -83,31 +83,25 @@ def orphaned_enrollment_term(enrollments: DataFrame, terms: DataFrame) -> DataFr
 
 
 def _row_rules() -> list[tuple[str, Column]]:
+    """Row-local rules as plain comparisons, so a filter on one of them reaches the Parquet scan.
+
+    A null comparison is not true, so null values fail no rule here except the missing-field rule.
+    """
     e = F.col
-    gpa = nan_to_null("term_gpa")
-    negative = F.lit(False)
-    for c in ("credits_attempted", "credits_completed", "courses_withdrawn", "courses_repeated"):
-        negative = negative | F.coalesce(e(c) < 0, F.lit(False))
-    label = nan_to_null("persisted_next_term")
+    gpa = e("term_gpa")
+    negative = (e("credits_attempted") < 0) | (e("credits_completed") < 0) | (e("courses_withdrawn") < 0) | (e("courses_repeated") < 0)
+    label = e("persisted_next_term")
+    has_label = label.isNotNull() & ~F.isnan(label)
     return [
-        ("invalid_gpa_range", F.coalesce((gpa < 0) | (gpa > 4), F.lit(False))),
-        (
-            "credits_completed_exceeds_attempted",
-            F.coalesce(e("credits_completed") > e("credits_attempted"), F.lit(False)),
-        ),
+        ("invalid_gpa_range", ((gpa < 0) | (gpa > 4)) & ~F.isnan(gpa)),
+        ("credits_completed_exceeds_attempted", e("credits_completed") > e("credits_attempted")),
         ("negative_values", negative),
         (
             "missing_required_fields",
-            gpa.isNull() | e("credits_attempted").isNull() | e("credits_completed").isNull() | e("enrollment_intensity").isNull(),
-        ),
-        (
-            "graduating_or_censored_has_label",
-            F.coalesce((e("is_graduating_term") == 1) | (e("censored_flag") == 1), F.lit(False)) & label.isNotNull(),
-        ),
-        (
-            "active_row_missing_label",
-            F.coalesce((e("is_graduating_term") == 0) & (e("censored_flag") == 0), F.lit(False)) & label.isNull(),
+            gpa.isNull() | F.isnan(gpa) | e("credits_attempted").isNull() | e("credits_completed").isNull() | e("enrollment_intensity").isNull(),
         ),
+        ("graduating_or_censored_has_label", ((e("is_graduating_term") == 1) | (e("censored_flag") == 1)) & has_label),
+        ("active_row_missing_label", (e("is_graduating_term") == 0) & (e("censored_flag") == 0) & ~has_label),
     ]
 
 

@@ -36,9 +36,14 @@ OVER_SCORED_COHORT = (
     "evaluation_report",
     "error_analysis",
     "intervention_grid",
+    "risk_histogram",
+    "classification_report",
 )
 
 
+# Queries whose SQL reads the training-row CTEs after the feature table CTEs.
+OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference")
+
 # Queries whose SQL reads the request-check CTEs.
 OVER_CHECKED_REQUESTS = ("validate_scoring_input", "request_error_rates")
 
@@ -51,23 +56,27 @@ def feature_table_sql() -> str:
     return "WITH " + _read("feature_table_ctes") + "\nSELECT * FROM feature_table"
 
 
+def _compose(ctes: list[str], body: str) -> str:
+    """Put shared CTE blocks in front of a query body, merging with the body's own WITH list."""
+    head = "WITH " + ",\n".join(_read(c) for c in ctes)
+    if body.upper().startswith("WITH "):
+        return head + ",\n" + body[5:]
+    return head + "\n" + body
+
+
 def reference_sql(query: str) -> str:
     """The reference SQL of one query."""
     if query == "feature_table":
         return feature_table_sql()
     body = _read(query)
+    if query in OVER_TRAINING_ROWS:
+        return _compose(["feature_table_ctes", "training_rows_ctes"], body)
     if query in OVER_CHECKED_REQUESTS:
-        return "WITH " + _read("request_errors_ctes") + "\n" + body
+        return _compose(["request_errors_ctes"], body)
     if query in OVER_SCORED_COHORT:
-        ctes = _read("feature_table_ctes") + ",\n" + _read("scored_cohort_ctes")
-        if body.upper().startswith("WITH "):
-            return "WITH " + ctes + ",\n" + body[5:]
-        return "WITH " + ctes + "\n" + body
+        return _compose(["feature_table_ctes", "scored_cohort_ctes"], body)
     if query in OVER_FEATURE_TABLE:
-        ctes = _read("feature_table_ctes")
-        if body.upper().startswith("WITH "):
-            return "WITH " + ctes + ",\n" + body[5:]
-        return "WITH " + ctes + "\n" + body
+        return _compose(["feature_table_ctes"], body)
     return body
 
 

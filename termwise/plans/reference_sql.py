@@ -38,12 +38,17 @@ OVER_SCORED_COHORT = (
     "intervention_grid",
     "risk_histogram",
     "classification_report",
+    "calibration_curve",
+    "global_importance",
 )
 
 
 # Queries whose SQL reads the training-row CTEs after the feature table CTEs.
 OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference")
 
+# Queries whose SQL reads the training- and test-period rows.
+OVER_PERIOD_ROWS = ("period_histograms", "ks_drift")
+
 # Queries whose SQL reads the request-check CTEs.
 OVER_CHECKED_REQUESTS = ("validate_scoring_input", "request_error_rates")
 
@@ -71,6 +76,8 @@ def reference_sql(query: str) -> str:
     body = _read(query)
     if query in OVER_TRAINING_ROWS:
         return _compose(["feature_table_ctes", "training_rows_ctes"], body)
+    if query in OVER_PERIOD_ROWS:
+        return _compose(["feature_table_ctes", "period_rows_ctes"], body)
     if query in OVER_CHECKED_REQUESTS:
         return _compose(["request_errors_ctes"], body)
     if query in OVER_SCORED_COHORT:

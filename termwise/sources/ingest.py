@@ -104,11 +104,6 @@ def normalise_enrollments(enrollments: DataFrame) -> DataFrame:
     return enrollments.select(*cols)
 
 
-def is_small(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows to find out."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def review_students(students: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per distinct normalised student row with its rejection reasons (empty when accepted)."""
     distinct = students.distinct()

@@ -40,6 +40,7 @@ OVER_SCORED_COHORT = (
     "classification_report",
     "calibration_curve",
     "global_importance",
+    "calibration_effect",
 )
 
 
@@ -76,6 +77,10 @@ def reference_sql(query: str) -> str:
     body = _read(query)
     if query in OVER_TRAINING_ROWS:
         return _compose(["feature_table_ctes", "training_rows_ctes"], body)
+    if query == "additivity_check":
+        return _compose(["feature_table_ctes", "additivity_ctes"], body)
+    if query == "ingest_raw_panel":
+        return _compose(["feature_table_ctes"], body)
     if query in OVER_PERIOD_ROWS:
         return _compose(["feature_table_ctes", "period_rows_ctes"], body)
     if query in OVER_CHECKED_REQUESTS:

@@ -286,17 +286,17 @@ def calibration_curve(df: DataFrame, label: str, prob: str, n_bins: int = 10) ->
     ``exact_quantiles``); a row's bin is the number of interior edges strictly below its p.
     """
     qs = [i / n_bins for i in range(n_bins + 1)]
-    quantiles = exact_quantiles(df.select(prob), [], prob, qs)
+    quantiles = exact_quantiles(df.select(prob), [], prob, qs, bounds=(0.0, 1.0))
     edges = quantiles.select(
         F.transform(F.array_sort(F.collect_list(F.struct("q", "quantile"))), lambda e: e["quantile"]).alias("e")
     ).scalar()
     p = F.col(prob)
-    # Count the interior edges strictly below p; plain comparisons, as a subquery
-    # result cannot feed a higher-order function.
+    # The edges enter the plan once, as a column; the interior edges strictly below p are
+    # counted with plain comparisons, as a subquery result cannot feed a higher-order function.
     below = F.lit(0)
     for i in range(2, n_bins + 1):
-        below = below + F.when(F.element_at(edges, i) < p, 1).otherwise(0)
-    binned = df.select(
+        below = below + F.when(F.element_at(F.col("_edges"), i) < p, 1).otherwise(0)
+    binned = df.select(p, F.col(label), edges.alias("_edges")).select(
         below.alias("bin"),
         p.alias("_p"),
         F.col(label).cast("double").alias("_y"),
@@ -344,9 +344,13 @@ def exact_quantiles(
     value: str,
     quantiles: Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
+    bounds: tuple[float, float] | None = None,
 ) -> DataFrame:
     """(groups..., q, quantile) with linear interpolation between order statistics (position q * (n - 1)).
 
+    ``bounds`` is a known span of the values (for probabilities, (0, 1)); it saves the
+    per-group span aggregate that the range split otherwise needs.
+
     Exact and distributed: values are reduced to distinct (group, value) counts, ranked by
     range-split running sums, and each distinct value checks which of the few requested
     ranks fall inside its own rank interval, so no task ever holds a whole group.
@@ -354,7 +358,7 @@ def exact_quantiles(
     v = values.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
     v, keys = _keys(v, groups)
     counts = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    cum = running_sums(counts, keys, value, ["c"], buckets)
+    cum = running_sums(counts, keys, value, ["c"], buckets, bounds)
     totals = counts.groupBy(*keys).agg(F.sum("c").alias("_n"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     ranked = cum.join(totals, keys, "inner").select(

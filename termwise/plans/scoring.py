@@ -298,7 +298,7 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, data_dir: str, quantiles: tuple[float, float] = (0.6, 0.9)) -> DataFrame:
     rows, _ = _validation_scored(spark, data_dir)
-    q = metrics.exact_quantiles(rows.select("risk_probability"), [], "risk_probability", quantiles)
+    q = metrics.exact_quantiles(rows.select("risk_probability"), [], "risk_probability", quantiles, bounds=(0.0, 1.0))
     return q.agg(
         F.max(F.when(F.col("q") == quantiles[0], F.col("quantile"))).alias("low_max"),
         F.max(F.when(F.col("q") == quantiles[1], F.col("quantile"))).alias("medium_max"),

@@ -46,7 +46,7 @@ OVER_SCORED_COHORT = (
 
 
 # Queries whose SQL reads the training-row CTEs after the feature table CTEs.
-OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference")
+OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference", "drift_report")
 
 # Queries whose SQL reads the training- and test-period rows.
 OVER_PERIOD_ROWS = ("period_histograms", "ks_drift")
@@ -71,8 +71,13 @@ def _compose(ctes: list[str], body: str) -> str:
     return head + "\n" + body
 
 
+# Queries whose final result equals another query's: the drift stream ends with the batch report.
+SAME_AS = {"stream_drift_monitor": "drift_report"}
+
+
 def reference_sql(query: str) -> str:
     """The reference SQL of one query."""
+    query = SAME_AS.get(query, query)
     if query == "feature_table":
         return feature_table_sql()
     body = _read(query)
@@ -97,4 +102,6 @@ def reference_sql_by_query() -> dict[str, str]:
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.endswith("_ctes"))
     out = {n: reference_sql(n) for n in names}
     out["feature_table"] = feature_table_sql()
+    for alias, target in SAME_AS.items():
+        out[alias] = reference_sql(target)
     return out

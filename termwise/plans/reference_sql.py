@@ -46,7 +46,7 @@ OVER_SCORED_COHORT = (
 
 
 # Queries whose SQL reads the training-row CTEs after the feature table CTEs.
-OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference", "drift_report")
+OVER_TRAINING_ROWS = ("standardization_stats", "training_categories", "class_weights", "numeric_reference", "drift_report", "monthly_drift_trend")
 
 # Queries whose SQL reads the training- and test-period rows.
 OVER_PERIOD_ROWS = ("period_histograms", "ks_drift")

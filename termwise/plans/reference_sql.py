@@ -85,7 +85,7 @@ def reference_sql(query: str) -> str:
         return _compose(["feature_table_ctes", "training_rows_ctes"], body)
     if query == "additivity_check":
         return _compose(["feature_table_ctes", "additivity_ctes"], body)
-    if query == "ingest_raw_panel":
+    if query in ("ingest_raw_panel", "rejected_rows"):
         return _compose(["feature_table_ctes"], body)
     if query in OVER_PERIOD_ROWS:
         return _compose(["feature_table_ctes", "period_rows_ctes"], body)

@@ -9,11 +9,11 @@ gets the hashes of the windows it must give up. Each document then merges its ma
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +22,9 @@ from termwise.llm.texts import as_bytes, text_blocks, window_hashes, window_star
 
 #: A task holds about this many windows before it sends them on.
 WINDOWS_PER_CELL_SET = 1 << 20
-#: Text bytes whose window hashes one range task compares.
+#: Text bytes whose window hashes one range task compares, and text bytes from which one task cuts passages.
 BYTES_PER_RANGE = 16 << 20
+BYTES_PER_PART = 4 << 20
 
 PACKED = T.StructType(
     [
@@ -33,7 +34,9 @@ PACKED = T.StructType(
         T.StructField("hashes", T.BinaryType()),
     ]
 )
-MARKED = T.StructType([T.StructField("marked_id", T.LongType()), T.StructField("hashes", T.BinaryType())])
+MARKED = T.StructType(
+    [T.StructField("for_part", T.LongType()), T.StructField("docs", T.BinaryType()), T.StructField("hashes", T.BinaryType())]
+)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -104,31 +107,50 @@ def _hash_windows(size: int, ranges: int):
     return scan
 
 
-def _by_document(docs: np.ndarray, hashes: np.ndarray) -> list[tuple]:
+def _by_part(docs: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple]:
+    """Entries packed by the part of the documents to which they go."""
+    part = docs % parts
+    order = np.argsort(part, kind="stable")
+    part, docs, hashes = part[order], docs[order], hashes[order]
+    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    return [(int(part[i]), _pack(docs[i:j]), _pack(hashes[i:j])) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
+def _mark_later(parts: int):
+    """All entries of one hash range: pass on what is settled, and mark each hash for all but its first document."""
+
+    def mark(cell: pa.Table) -> pa.Table:
+        rows = list(zip(*(cell.column(c).to_pylist() for c in ("settled", "docs", "hashes"))))
+        docs = [_unpack(r[1], np.int64) for r in rows if r[0]]
+        hashes = [_unpack_sorted(r[2]) for r in rows if r[0]]
+        open_rows = [r for r in rows if not r[0]]
+        if open_rows:
+            h, d, _, later = _least_document(
+                np.concatenate([_unpack_sorted(r[2]) for r in open_rows]),
+                np.concatenate([_unpack(r[1], np.int64) for r in open_rows]),
+            )
+            docs.append(d[later])
+            hashes.append(h[later])
+        return pa.Table.from_batches([_batch(_by_part(np.concatenate(docs), np.concatenate(hashes), parts), MARKED)])
+
+    return mark
+
+
+def _marks_of(ids: pa.ChunkedArray, marks: pa.Table) -> list[np.ndarray | None]:
+    """For each document the hashes of the windows that it must give up, or None."""
+    if not marks.num_rows:
+        return [None] * len(ids)
+    docs = np.concatenate([_unpack(x, np.int64) for x in marks.column("docs").to_pylist()])
+    hashes = np.concatenate([_unpack(x, np.uint64) for x in marks.column("hashes").to_pylist()])
     order = np.argsort(docs, kind="stable")
     docs, hashes = docs[order], hashes[order]
-    bounds = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1, append=docs[-1:] + 1))
-    return [(int(docs[i]), hashes[i:j].tobytes()) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    known = ids.fill_null(0).to_numpy()
+    low, high = np.searchsorted(docs, known), np.searchsorted(docs, known, side="right")
+    found = zip(low.tolist(), high.tolist(), ids.is_valid().to_pylist())
+    return [hashes[i:j] if valid and i < j else None for i, j, valid in found]
 
 
-def _mark_later(cell: pa.Table) -> pa.Table:
-    """All entries of one hash range: pass on what is settled, and mark each hash for all but its first document."""
-    rows = list(zip(*(cell.column(c).to_pylist() for c in ("settled", "docs", "hashes"))))
-    open_rows = [r for r in rows if not r[0]]
-    docs = [_unpack(r[1], np.int64) for r in rows if r[0]]
-    hashes = [_unpack_sorted(r[2]) for r in rows if r[0]]
-    if open_rows:
-        h, d, _, later = _least_document(
-            np.concatenate([_unpack_sorted(r[2]) for r in open_rows]),
-            np.concatenate([_unpack(r[1], np.int64) for r in open_rows]),
-        )
-        docs.append(d[later])
-        hashes.append(h[later])
-    docs, hashes = np.concatenate(docs), np.concatenate(hashes)
-    return pa.Table.from_batches([_batch(_by_document(docs, hashes) if len(docs) else [], MARKED)])
-
-
-def _cut(column: pa.Array, marked: list[list[bytes] | None], size: int) -> tuple[list[int], list[list[dict]], pa.Array]:
+def _cut(column: pa.Array, marked: list[np.ndarray | None], size: int) -> tuple[list[int], list[list[dict]], pa.Array]:
     """Word counts, removal intervals and kept words of texts, given the hashes of the windows each must give up."""
     texts = as_bytes(column)
     n_words, spans, kept = [], [], []
@@ -138,12 +160,11 @@ def _cut(column: pa.Array, marked: list[list[bytes] | None], size: int) -> tuple
             first, last = block.first_word[i - block.low], block.first_word[i - block.low + 1]
             n_words.append(int(last - first))
             words = texts[i].split()
-            if marked[i] is None or not len(marked[i]):
+            if marked[i] is None:
                 spans.append([])
                 kept.append(b" ".join(words))
                 continue
-            drop = np.frombuffer(b"".join(marked[i]), dtype=np.uint64)
-            found = np.flatnonzero(np.isin(window_hashes(hashes[first:last], size), drop))
+            found = np.flatnonzero(np.isin(window_hashes(hashes[first:last], size), marked[i]))
             steps = np.zeros(last - first + 1, dtype=np.int64)
             steps[found] += 1
             steps[found + size] -= 1
@@ -154,13 +175,19 @@ def _cut(column: pa.Array, marked: list[list[bytes] | None], size: int) -> tuple
     return n_words, spans, pa.array(kept, pa.binary()).cast(pa.string())
 
 
-def _repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
-    """``marked_id`` and ``hashes``: the windows of a document that also start in one with a smaller id."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, math.ceil(size / BYTES_PER_RANGE))
-    cells = docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_hash_windows(window_words, ranges), PACKED)
-    marked = cells.groupBy("hash_range").applyInArrow(_mark_later, MARKED)
-    return marked.groupBy("marked_id").agg(F.collect_list("hashes").alias("hashes"))
+def _with_marks(docs: DataFrame, window_words: int, cut: Callable[[pa.Table, list], pa.Table], schema) -> DataFrame:
+    """Apply ``cut`` to parts of the documents, together with the windows that each document must give up."""
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges, parts = (max(1, math.ceil(size / n)) for n in (BYTES_PER_RANGE, BYTES_PER_PART))
+    cells = text.filter("doc_id IS NOT NULL").mapInArrow(_hash_windows(window_words, ranges), PACKED)
+    marks = cells.groupBy("hash_range").applyInArrow(_mark_later(parts), MARKED)
+    part = F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(parts)), F.lit(0)).cast("long")
+
+    def apply(rows: pa.Table, marked: pa.Table) -> pa.Table:
+        return cut(rows, _marks_of(rows.column("doc_id").cast(pa.int64()), marked))
+
+    return docs.groupBy(part.alias("part")).cogroup(marks.groupBy("for_part")).applyInArrow(apply, schema)
 
 
 def remove_repeated_passages(
@@ -174,20 +201,16 @@ def remove_repeated_passages(
     row without an id neither removes nor loses any. Hashes have 64 bits: among n distinct windows about n * n / 2**65
     pairs collide.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    marked = _repeated_windows(docs, window_words)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, spans, kept = _cut(batch.column(1), batch.column(2).to_pylist(), window_words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(spans, span), kept],
-                ["doc_id", "n_words", "removed", "kept_text"],
-            )
+    def cut(rows: pa.Table, marked: list) -> pa.Table:
+        n_words, spans, kept = _cut(rows.column("text").combine_chunks(), marked, window_words)
+        columns = [rows.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(spans, span), kept]
+        return pa.table(columns, ["doc_id", "n_words", "removed", "kept_text"])
 
-    joined = docs.join(marked, docs.doc_id == marked.marked_id, "left").select("doc_id", "text", "hashes")
-    return joined.mapInArrow(scan, "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept_text string")
+    schema = "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept_text string"
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _with_marks(docs, window_words, cut, schema)
 
 
 def cut_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
@@ -197,12 +220,15 @@ def cut_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
     such a column, follows the text.
     """
 
-    @F.pandas_udf("string")
-    def kept_text(text: pd.Series, hashes: pd.Series) -> pd.Series:
-        return _cut(pa.array(text, pa.string()), hashes.tolist(), window_words)[2].to_pandas()
-
-    marked = _repeated_windows(docs, window_words)
-    text = F.when(F.col("hashes").isNull(), F.col("text")).otherwise(kept_text("text", "hashes"))
-    joined = docs.join(marked, F.col("doc_id") == F.col("marked_id"), "left").withColumn("text", text)
-    lengths = {"n_chars": F.length("text").cast("long").alias("n_chars")}
-    return joined.select(*[lengths.get(c, F.col(c)) for c in docs.columns])
+    def cut(rows: pa.Table, marked: list) -> pa.Table:
+        text = rows.column("text").combine_chunks()
+        changed = pa.array([m is not None for m in marked])
+        new = pc.if_else(changed, _cut(text, marked, window_words)[2], text)
+        rows = rows.set_column(rows.column_names.index("text"), "text", new)
+        if "n_chars" in rows.column_names:
+            rows = rows.set_column(rows.column_names.index("n_chars"), "n_chars", pc.utf8_length(new).cast(pa.int64()))
+        return rows
+
+    kinds = {"n_chars": T.LongType()}
+    schema = T.StructType([T.StructField(f.name, kinds.get(f.name, f.dataType)) for f in docs.schema])
+    return _with_marks(docs, window_words, cut, schema)

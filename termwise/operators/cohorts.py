@@ -163,7 +163,7 @@ def intervention_grid(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Expected non-persisting students per targeted tier before and after each valid scenario.
 
     baseline = n * attrition, scenario = baseline * (1 - participation * reduction),
-    retained = baseline - scenario; an 'all' row per scenario sums its tier rows.
+    retained = baseline - scenario; an 'all' row per valid scenario sums its tier rows.
     Values are rounded to 2 places, half away from zero, after summing. Assumed rates:
     this is arithmetic on observed attrition, not a causal estimate.
     """
@@ -178,24 +178,32 @@ def intervention_grid(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.explode("_tiers").alias("risk_category"),
     )
     rows = targets.join(stats, "risk_category", "inner").where(F.col("n") > 0)
-    # Decimal arithmetic keeps products, sums and the half-away rounding exact (2003 * 0.075 is 150.225).
-    dec = "decimal(38,12)"
-    baseline = F.col("_non_persisting").cast(dec)
-    effect = F.lit(1).cast(dec) - F.col("participation_rate").cast("decimal(20,10)") * F.col("relative_risk_reduction").cast("decimal(20,10)")
+    # Decimal arithmetic keeps products, sums and the half-away rounding exact (2003 * 0.075 is 150.225). Rates keep
+    # all 17 digits that a double has.
+    dec = "decimal(38,17)"
+    baseline = F.col("_non_persisting").cast("decimal(17,0)")
+    product = F.col("participation_rate").cast("decimal(18,17)") * F.col("relative_risk_reduction").cast("decimal(18,17)")
+    effect = (F.lit(1) - product).cast("decimal(19,18)")
     per_tier = rows.select(
         "scenario_id",
         "risk_category",
         "n",
-        baseline.alias("baseline_attrition"),
+        baseline.cast(dec).alias("baseline_attrition"),
         (baseline * effect).cast(dec).alias("scenario_attrition"),
     ).withColumn("students_retained", (F.col("baseline_attrition") - F.col("scenario_attrition")).cast(dec))
-    totals = per_tier.groupBy("scenario_id").agg(
-        F.lit("all").alias("risk_category"),
+    sums = per_tier.groupBy(F.col("scenario_id").alias("_id")).agg(
         F.sum("n").alias("n"),
         F.sum("baseline_attrition").cast(dec).alias("baseline_attrition"),
         F.sum("scenario_attrition").cast(dec).alias("scenario_attrition"),
         F.sum("students_retained").cast(dec).alias("students_retained"),
     )
+    # A scenario whose tiers hold nobody still gets its total, of zero.
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast(per_tier.schema[c].dataType).alias(c)
+    totals = valid.join(sums, F.col("scenario_id") == F.col("_id"), "left").select(
+        "scenario_id",
+        F.lit("all").alias("risk_category"),
+        *map(zero, ("n", "baseline_attrition", "scenario_attrition", "students_retained")),
+    )
     order = F.create_map(*[x for i, t in enumerate((*spec.RISK_TIERS, "all")) for x in (F.lit(t), F.lit(i))])
     return (
         per_tier.unionByName(totals)

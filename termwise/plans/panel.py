@@ -7,6 +7,9 @@ the feature table) write it under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +19,6 @@ from termwise.session import work_path
 from termwise.sources.ingest import ReviewedPanel, read_reviewed_panel, write_loaded_panel
 from termwise.sources.tables import read_table
 
-# Checks the feature job depends on. It derives labels from calendar adjacency itself,
-# so the stored-label checks are reported but do not gate it.
-FEATURE_GATE = (
-    "duplicate_enrollment_rows",
-    "duplicate_student_term_number",
-    "orphaned_enrollment_student",
-    "orphaned_enrollment_term",
-    "invalid_gpa_range",
-    "credits_completed_exceeds_attempted",
-    "negative_values",
-    "missing_required_fields",
-)
-
 
 def reviewed_panel(spark: SparkSession, data_dir: str) -> ReviewedPanel:
     return read_reviewed_panel(spark, data_dir)
@@ -88,15 +78,25 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- checks -------------------------------------------------------------------
 
 
-def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validation_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    blocking: tuple[str, ...] = (),
+    extra_checks: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Run every panel check over the raw enrollments, write the report as JSON and return it.
 
-    The report is always produced; ``quality.require_passing`` is the gate that stops a run.
+    ``extra_checks`` adds checks by name, each a frame of failing rows. Once the report is written, the job raises
+    ``ValidationFailed`` if a check named in ``blocking`` has failed.
     """
     e, s, t = _raw(spark, data_dir)
     out = out_dir or work_path(spark, "validation-report")
-    quality.validation_report(e, s, t).coalesce(1).write.mode("overwrite").json(out)
-    return spark.read.schema("check_name string, failing_rows bigint, passed boolean, sample array<string>").json(out)
+    quality.validation_report(e, s, t, extra_checks).coalesce(1).write.mode("overwrite").json(out)
+    report = spark.read.schema("check_name string, failing_rows bigint, passed boolean, sample array<string>").json(out)
+    if blocking:
+        quality.require_passing(report, blocking)
+    return report
 
 
 def duplicate_enrollment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +154,24 @@ def persistence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.persistence_labels(e, t)
 
 
-def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the panel, gate on the loaded tables, build the 32-column feature table and write it by term_order.
+def feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    blocking: tuple[str, ...] = (),
+    extra_checks: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Check the raw panel, load it, build the 32-column feature table and write it by term_order.
 
-    The loaded tables are written once and read back, so the gate and the feature build
-    scan compact typed tables instead of re-running the review of the raw export.
+    The report on the raw rows is written first. If a check named in ``blocking`` has failed, the job stops there and
+    writes no features. Nothing blocks by default, since the loader sets aside the rows that the checks list.
     """
     out = out_dir or work_path(spark, "feature-table")
+    validation_report(spark, data_dir, f"{out}/validation", blocking, extra_checks)
     paths = write_loaded_panel(reviewed_panel(spark, data_dir), f"{out}/loaded")
     terms = spark.read.parquet(paths["terms"])
     students = spark.read.parquet(paths["students"])
     enrollments = spark.read.parquet(paths["enrollments"])
-    quality.gate(enrollments, students, terms, FEATURE_GATE)
     table = features.build_feature_table(features.join_loaded(enrollments, students, terms))
     table.write.mode("overwrite").partitionBy("term_order").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features").select(*spec.FEATURE_TABLE_COLUMNS)
@@ -219,3 +225,32 @@ def entry_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.student_outcomes(feature_rows(spark, data_dir))
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded panel and its features as named tables, and compare each with what was written.
+
+    The tables ``terms``, ``students``, ``enrollments`` and ``features`` of the current database are replaced. Their
+    files go to a new folder, so a failed run leaves the old files whole.
+    """
+    out = work_path(spark, "published-tables")
+    paths = write_loaded_panel(reviewed_panel(spark, data_dir), f"{out}/loaded")
+    frames = {n: spark.read.parquet(paths[n]) for n in ("terms", "students", "enrollments")}
+    frames["features"] = feature_table(spark, data_dir, f"{out}/built")
+    results = []
+    for name, before in frames.items():
+        before.write.mode("overwrite").format("parquet").option("path", f"{out}/{name}").saveAsTable(name)
+        after = spark.table(name)
+        sides = before.withColumn("_side", F.lit(1)).union(after.withColumn("_side", F.lit(-1)))
+        each = sides.groupBy(*before.columns).agg(
+            F.count_if(F.col("_side") == 1).alias("_before"), F.count_if(F.col("_side") == -1).alias("_after")
+        )
+        same_schema = [(f.name, f.dataType) for f in before.schema] == [(f.name, f.dataType) for f in after.schema]
+        results.append(
+            each.agg(
+                F.coalesce(F.sum("_before"), F.lit(0)).alias("rows_written"),
+                F.coalesce(F.sum("_after"), F.lit(0)).alias("rows_read"),
+                F.coalesce(F.sum(F.abs(F.col("_before") - F.col("_after"))), F.lit(0)).alias("rows_different"),
+            ).select(F.lit(name).alias("table_name"), "*", F.lit(same_schema).alias("schema_kept"))
+        )
+    return functools.reduce(DataFrame.unionByName, results)

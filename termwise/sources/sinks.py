@@ -7,6 +7,7 @@ without a shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +41,24 @@ def load_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def append_log(spark: SparkSession, log_dir: str, rows: DataFrame, batch: str) -> DataFrame:
+def append_log(
+    spark: SparkSession, log_dir: str, rows: DataFrame, batch: str | None = None, above: int = 0
+) -> DataFrame:
     """Append scored rows to a prediction log folder under ``batch=<batch>`` with fresh increasing ids.
 
-    Ids continue above the log's current maximum: each new row gets max + 1 + a
-    monotonically increasing id, which is unique and needs no global sort or single task.
-    Writing the same batch again replaces that batch, so a retried append adds no rows.
+    Ids continue above the log's current maximum and above ``above``: each new row gets that + 1 + a
+    monotonically increasing id, which is unique and needs no global sort or single task. Without a
+    batch name every call appends. With one, a retry after a finished append adds nothing and returns the rows
+    written then, so they keep their ids and newer batches stay the newest.
     """
+    batch = batch or uuid.uuid4().hex
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(log_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    start = 0
+    start = above
     others = []
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch={batch}/_SUCCESS")):
+        return spark.read.parquet(f"{log_dir}/batch={batch}")
     if fs.exists(path):
         others = [
             st.getPath().toString()
@@ -59,7 +66,7 @@ def append_log(spark: SparkSession, log_dir: str, rows: DataFrame, batch: str) -
             if st.isDirectory() and st.getPath().getName().startswith("batch=") and st.getPath().getName() != f"batch={batch}"
         ]
     if others:
-        start = spark.read.parquet(*others).agg(F.max("id")).first()[0] or 0
+        start = max(start, spark.read.parquet(*others).agg(F.max("id")).first()[0] or 0)
     out = rows.select(
         (F.lit(start + 1) + F.monotonically_increasing_id()).alias("id"),
         F.coalesce(F.col("logged_at_utc"), F.current_timestamp()).alias("logged_at_utc")

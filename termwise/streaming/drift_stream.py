@@ -44,7 +44,7 @@ def _previous_window(spark: SparkSession, window_dir: str, batch_id: int) -> Dat
     path = jvm.org.apache.hadoop.fs.Path(f"{window_dir}/batch_id={batch_id - 1}")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
+        raise FileNotFoundError(f"the window of batch {batch_id - 1} is missing: {path}")
     return spark.read.schema(PREDICTION_LOG).parquet(f"{window_dir}/batch_id={batch_id - 1}")
 
 

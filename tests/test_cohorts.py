@@ -7,30 +7,33 @@ from termwise.sources.tables import INTERVENTION_SCENARIOS
 
 
 def scored(spark):
-    rows = [("high", 0)] * 97 + [("high", 1)] * 103 + [("low", 1)] * 10
+    rows = [("high", 0)] * 60 + [("high", 1)] * 90 + [("low", 1)] * 10
     return spark.createDataFrame(rows, "risk_category string, persisted_next_term int")
 
 
 def test_intervention_known_answer(spark):
     scen = spark.createDataFrame(
         [
-            (1, "half reach half effect", ["high"], 0.5, 0.5),
+            (1, "four in five reached", ["high"], 0.8, 0.3),
             (2, "repeated tiers", ["high", "high", "medium"], 0.5, 0.5),
             (3, "over one", ["high"], 1.5, 0.5),
             (4, "unknown tier", ["High"], 0.5, 0.5),
             (5, "empty", [], 0.5, 0.5),
             (6, "null rate", ["high"], None, 0.5),
             (7, "no effect", ["low", "high"], 1.0, 0.0),
+            (8, "nobody in the tier", ["medium"], 0.4, 0.4),
         ],
         INTERVENTION_SCENARIOS,
     )
     out = {(r["scenario_id"], r["risk_category"]): r for r in cohorts.intervention_grid(scored(spark), scen).collect()}
     r = out[(1, "high")]
-    assert (r["n"], r["baseline_attrition"], r["scenario_attrition"], r["students_retained"]) == (200, 97.0, 72.75, 24.25)
-    assert out[(1, "all")]["students_retained"] == 24.25
-    assert (2, "medium") not in out and out[(2, "all")]["n"] == 200
-    assert {k[0] for k in out} == {1, 2, 7}
-    assert out[(7, "all")]["students_retained"] == 0.0 and out[(7, "all")]["baseline_attrition"] == 97.0
+    assert (r["n"], r["baseline_attrition"], r["scenario_attrition"], r["students_retained"]) == (150, 60.0, 45.6, 14.4)
+    assert out[(1, "all")]["students_retained"] == 14.4
+    assert (2, "medium") not in out and out[(2, "all")]["n"] == 150
+    assert {k[0] for k in out} == {1, 2, 7, 8}
+    assert out[(7, "all")]["students_retained"] == 0.0 and out[(7, "all")]["baseline_attrition"] == 60.0
+    empty = out[(8, "all")]
+    assert (empty["n"], empty["baseline_attrition"], empty["students_retained"]) == (0, 0.0, 0.0) and (8, "medium") not in out
     rejected = {r["scenario_id"]: r["rejection_reason"] for r in cohorts.rejected_scenarios(scen).collect()}
     assert set(rejected) == {3, 4, 5, 6}
 
@@ -38,7 +41,7 @@ def test_intervention_known_answer(spark):
 def test_risk_distribution_lists_all_tiers(spark):
     rows = {r["risk_category"]: r for r in cohorts.risk_distribution(scored(spark)).collect()}
     assert rows["medium"]["n"] == 0 and rows["medium"]["observed_attrition"] is None
-    assert rows["high"]["observed_attrition"] == pytest.approx(0.485)
+    assert rows["high"]["observed_attrition"] == pytest.approx(0.4)
 
 
 def test_student_outcomes_and_retention(spark):

@@ -77,3 +77,15 @@ def test_log_append_ids_increase(spark):
     assert min(r["id"] for r in second) > max(r["id"] for r in first)
     assert sorted(r["id"] for r in again) == sorted(r["id"] for r in second)
     assert spark.read.parquet(base).count() == 6
+
+
+def test_appends_without_a_name_keep_earlier_rows(spark):
+    base = tempfile.mkdtemp(prefix="log-")
+    rows = spark.createDataFrame(
+        [("v", "{}", 0.7, "low")] * 2, "model_version string, features string, persistence_probability double, risk_category string"
+    )
+    first = sinks.append_log(spark, base, rows, above=500).collect()
+    second = sinks.append_log(spark, base, rows, above=500).collect()
+    assert min(r["id"] for r in first) > 500
+    assert min(r["id"] for r in second) > max(r["id"] for r in first)
+    assert spark.read.parquet(base).count() == 4

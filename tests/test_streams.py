@@ -62,3 +62,9 @@ def test_drift_stream_equals_batch(spark, small_dir):
         assert (streamed[k]["psi"] is None) == (r["psi"] is None)
         if r["psi"] is not None:
             assert streamed[k]["psi"] == pytest.approx(r["psi"], abs=1e-12)
+
+
+def test_missing_drift_window_raises(spark):
+    with pytest.raises(Exception, match="window of batch 3 is missing"):
+        drift_stream._previous_window(spark, tempfile.mkdtemp(prefix="window-"), 4)
+    assert drift_stream._previous_window(spark, "unused", 0) is None

@@ -63,7 +63,7 @@ def train_language(texts: DataFrame, sample_rows: int = 4000) -> LanguageModel:
                 for i in range(block.low, block.high):
                     a, b = block.text_start[i - block.low], block.text_end[i - block.low]
                     if b > a:
-                        runs, lettered = _letter_runs(np.append(block.data[a : b + 1], np.uint8(32)))
+                        runs, lettered = _letter_runs(block.data[a : b + 1])
                         seen = np.bincount(runs[lettered], minlength=BUCKETS)
                         counts[names[i]] = counts.get(names[i], 0) + seen
             values = [c.astype(np.int64).tobytes() for c in counts.values()]
@@ -86,6 +86,7 @@ def _text_evidence(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(3)):
                 runs, lettered = _letter_runs(np.append(block.data, [32, 32]).astype(np.uint8))
+                lettered[np.maximum(block.text_end - 1, block.text_start)] = False  # these reach into the next text
                 sums = np.stack([block.totals(np.where(lettered, row[runs], 0)) for row in known.value.log_probability], 1)
                 part = batch.slice(block.low, block.high - block.low)
                 likelihood = pa.ListArray.from_arrays(

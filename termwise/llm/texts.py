@@ -151,8 +151,9 @@ def gram_frequencies(block: TextBlock, bounds: np.ndarray, first_word: np.ndarra
 
     data = block.data.astype(np.uint32)
     runs = (data[:-2] + (data[1:-1] << np.uint32(8)) + (data[2:] << np.uint32(16))) * np.uint32(0x9E3779B1)
-    part_of_byte = np.repeat(np.arange(parts), np.diff(bounds))[: len(runs)]
-    byte_cells = part_of_byte * buckets + ((runs >> np.uint32(15)) % np.uint32(buckets)).astype(np.int64)
+    part_of_byte = np.repeat(np.arange(parts), np.diff(bounds))
+    whole = part_of_byte[:-2] == part_of_byte[2:]  # a run that reaches into the next part belongs to neither
+    byte_cells = part_of_byte[:-2][whole] * buckets + ((runs[whole] >> np.uint32(15)) % np.uint32(buckets)).astype(np.int64)
 
     out = np.empty((parts, 2 * buckets), dtype=np.float32)
     for side, cells in enumerate((word_cells, byte_cells)):

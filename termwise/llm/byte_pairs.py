@@ -31,7 +31,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{
 #: Pieces longer than this many bytes are merged with a heap.
 SCAN_LIMIT = 64
 #: A worker remembers the encoding of so many distinct pieces, and of as many before them.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 NO_PAIR = 1 << 60
 
 

@@ -14,16 +14,16 @@ def frame(spark, ys, ps, groups=None):
     return spark.createDataFrame(rows, "label int, p double, g string")
 
 
-def test_known_case(spark):
-    df = frame(spark, [1, 1, 1, 0, 0], [0.9, 0.8, 0.4, 0.3, 0.6])
+def test_tied_scores_worked_by_hand(spark):
+    """Two rows share the score 0.7, one of each class: they count half in the ROC area and enter a step together."""
+    df = frame(spark, [0, 1, 0, 1, 1, 0, 0], [0.95, 0.7, 0.7, 0.55, 0.2, 0.1, 0.45])
     r = metrics.binary_metrics(df, "label", "p").first()
-    assert (r["tn"], r["fp"], r["fn"], r["tp"]) == (1, 1, 1, 2)
-    assert r["precision"] == pytest.approx(2 / 3)
-    assert r["recall"] == pytest.approx(2 / 3)
-    assert r["positive_rate"] == pytest.approx(0.6)
-    assert r["roc_auc"] == pytest.approx(5 / 6)
-    assert r["average_precision"] == pytest.approx(11 / 12)
-    assert r["brier_score"] == pytest.approx(0.172)
+    assert (r["tn"], r["fp"], r["fn"], r["tp"]) == (2, 2, 1, 2)
+    assert (r["precision"], r["recall"]) == (pytest.approx(1 / 2), pytest.approx(2 / 3))
+    assert r["positive_rate"] == pytest.approx(3 / 7)
+    assert r["roc_auc"] == pytest.approx(5.5 / 12)
+    assert r["average_precision"] == pytest.approx((1 / 3 + 1 / 2 + 1 / 2) / 3)
+    assert r["brier_score"] == pytest.approx(2.5375 / 7)
 
 
 def brute_auc(ys, ps):

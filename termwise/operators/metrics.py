@@ -5,11 +5,11 @@ Every function takes optional group columns, so the same code gives overall,
 per-subgroup, per-term and per-model metrics.
 
 Ranking metrics need running sums over the scores in order. A window over all
-scores would run in one task, so the running sum is split by score range: rows
-are first reduced to distinct (group, score) counts, each score falls into one
-of ``buckets`` equal-width ranges of its group's score span, per-range totals
-(``groups x buckets`` rows) give each range its offset, and each range then
-sums its own scores. The result is exact; ties in the score count half.
+scores would run in one task, so the running sum is split by score: rows are
+first reduced to distinct (group, score) counts, each group's span is cut into
+ranges, crowded ranges are cut again by what they hold (see ``value_ranges``),
+per-range totals give each range its offset, and each range then sums its own
+scores. The result is exact; ties in the score count half.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from termwise.functions.columns import ratio_or_zero
 
 DEFAULT_BUCKETS = 512
+#: A range with more distinct values than this is cut again.
+VALUES_PER_RANGE = 50_000
 _ALL = "_all_rows"
 
 
@@ -35,24 +37,6 @@ def _drop_all(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     return df if groups else df.drop(_ALL)
 
 
-def confusion_counts(
-    df: DataFrame, label: str, prob: str, groups: Sequence[str] = (), threshold: float = 0.5
-) -> DataFrame:
-    """n, tn, fp, fn, tp, positive_rate, precision, recall, f1 and brier_score per group."""
-    y, p = F.col(label), F.col(prob)
-    pred = p >= F.lit(threshold)
-    agg = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((y == 0) & ~pred).alias("tn"),
-        F.count_if((y == 0) & pred).alias("fp"),
-        F.count_if((y == 1) & ~pred).alias("fn"),
-        F.count_if((y == 1) & pred).alias("tp"),
-        F.avg(y.cast("double")).alias("positive_rate"),
-        F.avg(F.pow(p - y.cast("double"), 2)).alias("brier_score"),
-    )
-    return with_rates(agg)
-
-
 def with_rates(df: DataFrame) -> DataFrame:
     """Add precision, recall and f1 (0 on a zero denominator) from tn, fp, fn, tp columns."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
@@ -74,19 +58,20 @@ def score_counts(df: DataFrame, label: str, score: str, groups: Sequence[str]) -
     )
 
 
-def running_sums(
+def value_ranges(
     counts: DataFrame,
     groups: Sequence[str],
     order: str,
-    value_cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     bounds: tuple[float, float] | None = None,
+    values_per_range: int = VALUES_PER_RANGE,
 ) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` over ``order`` within each group, split by value range.
+    """Add ``_bucket``, which grows with ``order``, so that no bucket of a group holds too many of its values.
 
-    ``counts`` must hold one row per (group, order value). ``bounds`` gives a known span of
-    the order column (for probabilities, (0, 1)); otherwise each group's min and max are used.
-    Output adds ``cum_<col>`` for each value column.
+    A group's span is cut into ``buckets`` ranges of equal width. Each range is then cut between the smallest and the
+    largest value it really holds, into as many parts as its number of values asks for, so values that crowd in a small
+    interval, or a span stretched by an outlier, still spread over many tasks. Only counts and extremes decide, so a
+    task that runs again finds the same buckets.
     """
     x = F.col(order).cast("double")
     if bounds is not None:
@@ -98,8 +83,32 @@ def running_sums(
         staged = counts.join(span, list(groups), "inner")
         width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
         pos = F.when(width > 0, (x - F.col("_lo").cast("double")) / width).otherwise(F.lit(0.0))
-    bucket = F.least(F.greatest(F.floor(pos * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    staged = staged.withColumn("_bucket", bucket)
+    coarse = F.least(F.greatest(F.floor(pos * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("long")
+    staged = staged.withColumn("_range", coarse)
+    held = staged.groupBy(*groups, "_range").agg(F.count("*").alias("_values"), F.min(x).alias("_from"), F.max(x).alias("_to"))
+    parts = F.ceil(F.col("_values") / F.lit(values_per_range))
+    inner = F.col("_to") - F.col("_from")
+    part = F.when((parts > 1) & (inner > 0), F.least(F.floor((x - F.col("_from")) / inner * parts), parts - 1)).otherwise(0)
+    bucket = F.col("_range") * F.lit(1 << 32) + F.coalesce(part, F.lit(0))
+    return staged.join(held, [*groups, "_range"], "inner").select(*counts.columns, bucket.alias("_bucket"))
+
+
+def running_sums(
+    counts: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    value_cols: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    bounds: tuple[float, float] | None = None,
+    values_per_range: int = VALUES_PER_RANGE,
+) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` over ``order`` within each group, split by value range.
+
+    ``counts`` must hold one row per (group, order value). ``bounds`` gives a known span of
+    the order column (for probabilities, (0, 1)); otherwise each group's min and max are used.
+    Output adds ``cum_<col>`` for each value column.
+    """
+    staged = value_ranges(counts, groups, order, buckets, bounds, values_per_range)
     per_bucket = staged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in value_cols])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -109,11 +118,10 @@ def running_sums(
     )
     within = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = staged.join(offsets, [*groups, "_bucket"], "inner")
-    out = joined.select(
+    return joined.select(
         *counts.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in value_cols],
     )
-    return out
 
 
 def ranking_metrics(

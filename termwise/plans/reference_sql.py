@@ -24,6 +24,7 @@ OVER_FEATURE_TABLE = (
     "entry_cohort_retention",
     "categorical_reference",
     "feature_table",
+    "serving_skew",
 )
 
 
@@ -87,6 +88,8 @@ def reference_sql(query: str) -> str:
         return _compose(["feature_table_ctes", "additivity_ctes"], body)
     if query in ("ingest_raw_panel", "rejected_rows"):
         return _compose(["feature_table_ctes"], body)
+    if query == "live_performance":
+        return _compose(["feature_table_ctes", "request_errors_ctes"], body)
     if query in OVER_PERIOD_ROWS:
         return _compose(["feature_table_ctes", "period_rows_ctes"], body)
     if query in OVER_CHECKED_REQUESTS:

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwise.operators import metrics
 
@@ -102,3 +103,13 @@ def test_calibration_curve_right_closed(spark):
     assert sum(r["n"] for r in out) == 20
     assert all(0 <= r["bin"] <= 9 for r in out)
     assert math.isclose(sum(r["mean_predicted"] * r["n"] for r in out), sum(ps))
+
+
+@pytest.mark.parametrize("bounds", [None, (0.0, 1.0)])
+def test_crowded_scores_spread_over_ranges(spark, bounds):
+    crowd = F.lit(0.5) + F.col("id") * 1e-12
+    df = spark.range(5000).select(F.lit("x").alias("g"), F.when(F.col("id") == 0, 0.0).when(F.col("id") == 1, 1.0).otherwise(crowd).alias("v"), "id")
+    sizes = metrics.value_ranges(df, ["g"], "v", 16, bounds, 100).groupBy("_bucket").count().toPandas()["count"]
+    assert sizes.sum() == 5000 and sizes.max() <= 200
+    out = metrics.running_sums(df, ["g"], "v", ["id"], 16, bounds, 100).orderBy("v").toPandas()
+    assert (out["cum_id"] == out["id"].cumsum()).all()

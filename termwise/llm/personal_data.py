@@ -113,7 +113,8 @@ def _disclosing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     together.join(entities, "entity").write.parquet(path)
     together = docs.sparkSession.read.parquet(path)
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    seen = words.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
+    # Counted before the join: a task sends each word once, however many of its documents have it.
+    seen = words.groupBy("word").agg(F.count("*").alias("n_word"))
     n = F.lit(float(max(total, 2)))
     tells = F.log(n * F.col("n_both") / (F.greatest("n_word", "n_both") * F.col("n_entity")))
     return together.join(seen, "word").select("entity", "word", (tells / F.log(n / F.col("n_entity"))).alias("share"))

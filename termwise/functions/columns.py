@@ -19,11 +19,6 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def ratio_or_null(num: Column, den: Column) -> Column:
-    """num / den as a double, null when the denominator is 0."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 

@@ -8,7 +8,7 @@ explaining a table is a projection; only the per-input summaries aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise import spec
@@ -26,7 +26,7 @@ def background_sample(train: DataFrame, n: int = 100, seed: int = spec.SEED, key
     return train.select(*keys).distinct().withColumn("_h", h).orderBy("_h", *keys).limit(n).drop("_h")
 
 
-def value_text(feature: str) -> F.Column:
+def value_text(feature: str) -> Column:
     return F.col(feature).cast("string")
 
 
@@ -88,68 +88,40 @@ def permutation_contributions(
     at step j receives v(j + 1) - v(j), averaged over the two walks, so the base value v(0)
     plus the contributions rebuilds the row's own score exactly.
 
-    ``background`` is a small, fixed-size list of input rows (the background sample); each
-    row is expanded row-locally into walks x steps x background composites, so the cost is
-    linear in the rows explained and no join pairs them. ``score`` maps a Column getter
-    ``col(name)`` to the model score of a composite row (a Column).
+    ``background`` is a small, fixed-size list of input rows (the background sample). Each row averages over it within
+    its own array expressions, so no row is multiplied and the cost is linear in the rows explained.
+    ``score`` maps a Column getter ``col(name)`` to the model score of a composite row (a Column).
     """
     m = len(inputs)
-    names = list(inputs)
-    bg = F.array(
-        *[F.struct(*[F.lit(b.get(f)).cast("double" if f not in ("program", "entry_type") else "string").alias(f) for f in names]) for b in background]
-    )
-    ranks = F.array_sort(
-        F.array(*[F.struct(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)])
-    )
-    order = F.transform(ranks, lambda e: e["i"])
-    # Each input's place in the forward walk, computed once per row before the expansion.
-    base = rows.select(*keys, *[F.col(f).alias(f"_x_{f}") for f in names], order.alias("_order")).select(
-        "*", *[(F.array_position(F.col("_order"), F.lit(i)) - 1).cast("int").alias(f"_p{i}") for i in range(m)]
-    )
-    walks = base.select(
-        *keys,
-        "_order",
-        *[f"_x_{f}" for f in names],
-        *[f"_p{i}" for i in range(m)],
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_dir"),
-    ).select(
-        *keys,
-        "_order",
-        "_dir",
-        *[f"_x_{f}" for f in names],
-        # Position of input i in this walk: its place in the permutation, or in the reverse.
-        *[F.when(F.col("_dir") == 0, F.col(f"_p{i}")).otherwise(F.lit(m - 1) - F.col(f"_p{i}")).alias(f"_q{i}") for i in range(m)],
-        F.explode(F.sequence(F.lit(0), F.lit(m))).alias("_j"),
-    )
-    steps_from_row = walks.select(
-        *keys,
-        "_order",
-        "_dir",
-        "_j",
-        *[F.when(F.col(f"_q{i}") < F.col("_j"), F.col(f"_x_{names[i]}")).alias(f"_r_{names[i]}") for i in range(m)],
-        *[(F.col(f"_q{i}") < F.col("_j")).alias(f"_t_{names[i]}") for i in range(m)],
-    )
-    expanded = steps_from_row.select("*", F.explode(bg).alias("_b"))
-    composite = {f: F.when(F.col(f"_t_{f}"), F.col(f"_r_{f}")).otherwise(F.col("_b")[f]) for f in names}
-    scored = expanded.select(*keys, "_order", "_dir", "_j", score(lambda f: composite[f]).alias("_s"))
-    v = scored.groupBy(*keys, "_order", "_dir", "_j").agg(F.avg("_s").alias("_v"))
-    walk = Window.partitionBy(*keys, "_dir").orderBy("_j")
-    steps = v.select(
-        *keys,
-        "_dir",
-        "_j",
-        "_v",
-        (F.lead("_v").over(walk) - F.col("_v")).alias("_gain"),
-        F.when(F.col("_j") < m, F.when(F.col("_dir") == 0, F.col("_order")[F.col("_j")]).otherwise(
-            F.col("_order")[F.lit(m - 1) - F.col("_j")]
-        )).alias("_input"),
-    )
-    name_of = F.create_map(*[x for i, f in enumerate(names) for x in (F.lit(i), F.lit(f))])
-    contributions = steps.where(F.col("_j") < m).groupBy(*keys, "_input").agg(F.avg("_gain").alias("contribution"))
-    ends = steps.groupBy(*keys).agg(
-        F.avg(F.when(F.col("_j") == 0, F.col("_v"))).alias("base_value"),
-        F.avg(F.when(F.col("_j") == m, F.col("_v"))).alias("score"),
-    )
-    return contributions.join(ends, list(keys)).select(
-        *keys, name_of[F.col("_input")].alias("feature"), "contribution", "base_value", "score"
+    kind = lambda f: "string" if f in spec.CATEGORICAL_FEATURES else "double"
+    sample = F.array(*[F.struct(*[F.lit(b.get(f)).cast(kind(f)).alias(f) for f in inputs]) for b in background])
+    hashed = [F.struct(F.xxhash64(F.lit(seed), *keys, F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)]
+    order = F.transform(F.array_sort(F.array(*hashed)), lambda e: e["i"])
+    place = {f: F.array_position("_order", F.lit(i)).cast("int") - 1 for i, f in enumerate(inputs)}
+    # A row costs thousands of evaluations, so few rows already deserve many tasks: the number is not left to their size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.select(*keys, *inputs, order.alias("_order")).repartition(tasks, *keys).select("*", *[c.alias(f"_at_{f}") for f, c in place.items()])
+
+    def mean_scores(at: dict[str, Column]) -> Column:
+        """v(0) to v(m) of a walk in which input ``f`` is taken from the row after step ``at[f]``."""
+
+        def after(step: Column) -> Column:
+            of = lambda b: score(lambda f: F.when(at[f] < step, F.col(f)).otherwise(b[f]))
+            total = F.aggregate(sample, F.lit(0.0), lambda done, b: done + of(b))
+            return total / F.lit(float(len(background)))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(m)), after)
+
+    forward = {f: F.col(f"_at_{f}") for f in inputs}
+    backward = {f: F.lit(m - 1) - at for f, at in forward.items()}
+    walked = placed.select(
+        *keys, *[f"_at_{f}" for f in inputs], mean_scores(forward).alias("_forward"), mean_scores(backward).alias("_backward")
     )
+
+    def gain(f: str) -> Column:
+        steps = ((F.col("_forward"), forward[f]), (F.col("_backward"), backward[f]))
+        return sum((v[at + 1] - v[at] for v, at in steps), F.lit(0.0)) / F.lit(2.0)
+
+    items = F.array(*[F.struct(F.lit(f).alias("feature"), gain(f).alias("contribution")) for f in inputs])
+    ends = [((F.col("_forward")[j] + F.col("_backward")[j]) / F.lit(2.0)).alias(n) for j, n in ((0, "base_value"), (m, "score"))]
+    return walked.select(*keys, F.inline(items), *ends)

@@ -101,15 +101,6 @@ def training_rows(features: DataFrame, train_max: int = spec.TRAIN_MAX_TERM_ORDE
     return labeled(features).where(F.col("term_order") <= train_max)
 
 
-def validation_rows(
-    features: DataFrame,
-    train_max: int = spec.TRAIN_MAX_TERM_ORDER,
-    validation_max: int = spec.VALIDATION_MAX_TERM_ORDER,
-) -> DataFrame:
-    o = F.col("term_order")
-    return labeled(features).where((o > train_max) & (o <= validation_max))
-
-
 def test_rows(features: DataFrame, validation_max: int = spec.VALIDATION_MAX_TERM_ORDER) -> DataFrame:
     return labeled(features).where(F.col("term_order") > validation_max)
 

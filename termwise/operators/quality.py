@@ -4,10 +4,11 @@ Each panel check returns the offending rows; no row means the check passes.
 Raw rows are taken as they are: keys compare exactly, repeated rows give
 repeated output rows, and a NaN GPA counts as null.
 
-``validation_report`` runs every check in one plan. Row rules share one scan
-(each row emits the names of the rules it breaks), key rules are grouped
-counts with map-side combine, and samples are a per-check top 5 that Spark
-limits before the shuffle, so no check's failures are ever gathered in one task.
+``validation_report`` runs every check once and keeps the failing rows, from which
+it takes counts and samples. Row rules share one scan (each row emits the names of
+the rules it breaks), key rules are grouped counts with map-side combine, and
+samples are a per-check top 5 that Spark limits before the shuffle, so no check's
+failures are ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from termwise import spec
 from termwise.functions.columns import failing_names, in_closed_range, nan_to_null
+from termwise.session import checkpoint_root
 
 CHECK_NAMES = (
     "duplicate_enrollment_rows",
@@ -34,21 +36,6 @@ CHECK_NAMES = (
     "label_adjacency_mismatch",
 )
 
-CHECK_DESCRIPTIONS = {
-    "duplicate_enrollment_rows": "(student, term) occurs more than once",
-    "duplicate_student_term_number": "(student, term_number) occurs more than once",
-    "orphaned_enrollment_student": "enrollment refers to an unknown student",
-    "orphaned_enrollment_term": "enrollment refers to an unknown term",
-    "invalid_gpa_range": "term GPA outside 0 to 4",
-    "credits_completed_exceeds_attempted": "more credits completed than attempted",
-    "negative_values": "negative credit or course count",
-    "missing_required_fields": "GPA, credits or intensity missing",
-    "graduating_or_censored_has_label": "graduating or censored row carries a label",
-    "active_row_missing_label": "active row lacks a label",
-    "label_adjacency_mismatch": "label disagrees with a row in the next calendar term",
-}
-
-
 def raw_rows(enrollments: DataFrame) -> DataFrame:
     """Raw enrollments with NaN GPA read as null and the label as an int."""
     return enrollments.withColumn("term_gpa", nan_to_null("term_gpa")).withColumn(
@@ -154,14 +141,16 @@ def active_row_missing_label(enrollments: DataFrame) -> DataFrame:
 def label_adjacency_mismatch(enrollments: DataFrame, terms: DataFrame) -> DataFrame:
     """Rows whose non-null label differs from whether the student has any row at term_order + 1.
 
-    An offset RANGE frame over the student's rows ordered by term_order counts the rows
-    exactly one term later, so repeated rows are handled without a self-join.
+    The terms of a student are made distinct before the join, which combines map-side, so an id that is repeated very
+    often neither multiplies rows nor gathers in one task.
     """
     dated = raw_rows(enrollments).join(terms.select("term_id", "term_order"), "term_id", "inner")
-    next_term = Window.partitionBy("student_id").orderBy("term_order").rangeBetween(1, 1)
+    later = dated.select("student_id", (F.col("term_order") - 1).alias("term_order"), F.lit(1).alias("_later")).distinct()
     return (
-        dated.withColumn("has_next", (F.count(F.lit(1)).over(next_term) > 0).cast("int"))
-        .where(F.col("persisted_next_term").isNotNull() & (F.col("persisted_next_term") != F.col("has_next")))
+        dated.where(F.col("persisted_next_term").isNotNull())
+        .join(later, ["student_id", "term_order"], "left")
+        .withColumn("has_next", F.coalesce("_later", F.lit(0)))
+        .where(F.col("persisted_next_term") != F.col("has_next"))
         .select("student_id", "term_id", "term_order", "persisted_next_term", "has_next")
     )
 
@@ -242,7 +231,8 @@ def validation_report(
     """One row per check: failing_rows, passed, and up to ``sample_size`` failing rows as text."""
     spark = enrollments.sparkSession
     names = list(CHECK_NAMES) + list((extra_checks or {}).keys())
-    failures = failing_rows_long(enrollments, students, terms, extra_checks)
+    checkpoint_root(spark)
+    failures = failing_rows_long(enrollments, students, terms, extra_checks).checkpoint()
     counts = failures.groupBy("check_name").agg(F.count(F.lit(1)).alias("failing_rows"))
     ranked = failures.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("check_name").orderBy("row"))

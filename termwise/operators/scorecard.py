@@ -3,7 +3,7 @@
 A version is an intercept, a Platt map (a, b), two risk cut points and a table of
 weights: ``weight * (x - center) / scale`` for a numeric input, or a weight per
 known category value. The weights are model state of fixed size (one row per
-input or category), so they are read once on the driver, size-checked, and
+input or category), so those of the versions needed are read once on the driver and
 turned into column expressions; scoring is then a projection that stays inside
 whole-stage codegen with no join and no Python.
 
@@ -22,26 +22,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from termwise import spec
 from termwise.functions.columns import sigmoid
 
-# A weights table beyond this many rows per version is not a score card.
-MAX_WEIGHT_ROWS = 10_000
-MAX_VERSIONS = 1_000
-
-FACTOR_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("feature", T.StringType()),
-            T.StructField("contribution", T.DoubleType()),
-            T.StructField("direction", T.StringType()),
-        ]
-    )
-)
-
-
 @dataclass(frozen=True)
 class Scorecard:
     """One model version's linear score card."""
@@ -182,14 +166,9 @@ def top_factors(contributions: Column, k: int = 5) -> Column:
 
 
 def load_scorecards(model_versions: DataFrame, model_weights: DataFrame) -> dict[str, Scorecard]:
-    """Read every version's score card. Both tables are model state of checked, bounded size."""
-    versions = model_versions.limit(MAX_VERSIONS + 1).collect()
-    if len(versions) > MAX_VERSIONS:
-        raise ValueError(f"more than {MAX_VERSIONS} model versions")
-    limit = MAX_WEIGHT_ROWS * max(len(versions), 1)
-    weights = model_weights.limit(limit + 1).collect()
-    if len(weights) > limit:
-        raise ValueError("model weights table is too large to be a score card")
+    """Score cards of the versions given. Only their weights are read: a row per input or category."""
+    versions = model_versions.collect()
+    weights = model_weights.join(model_versions.select("model_version"), "model_version", "left_semi").collect()
     cards: dict[str, Scorecard] = {}
     for v in versions:
         numeric: dict[str, tuple[float | None, float | None, float]] = {}
@@ -218,8 +197,7 @@ def load_scorecards(model_versions: DataFrame, model_weights: DataFrame) -> dict
 
 
 def active_scorecard(model_versions: DataFrame, model_weights: DataFrame) -> Scorecard:
-    cards = load_scorecards(model_versions, model_weights)
-    active = [c for c in cards.values() if c.active]
+    active = list(load_scorecards(model_versions.where("active"), model_weights).values())
     if len(active) != 1:
         raise ValueError(f"expected exactly one active model version, found {len(active)}")
     return active[0]

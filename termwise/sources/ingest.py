@@ -50,23 +50,6 @@ ENROLLMENT_TEXT = ("student_id", "term_id", "enrollment_intensity")
 COUNTS = ("credits_attempted", "credits_completed", "courses_withdrawn", "courses_repeated")
 FLAGS = ("advising_contact_flag", "financial_aid_flag", "is_graduating_term", "censored_flag")
 
-REASON_CODES = (
-    "duplicate_key",
-    "duplicate_term_number",
-    "unknown_entry_term",
-    "bad_expected_terms",
-    "rejected_student",
-    "unknown_student",
-    "unknown_term",
-    "missing_required",
-    "gpa_out_of_range",
-    "negative_count",
-    "completed_exceeds_attempted",
-    "bad_enum",
-    "bad_flag",
-)
-
-
 def _canonical(c: Column, values: tuple[str, ...]) -> Column:
     """Map a trimmed value to its listed spelling when it matches case-insensitively; else keep it trimmed."""
     trimmed = F.trim(c)

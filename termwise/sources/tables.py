@@ -150,10 +150,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str, fmt: str = "parquet") -> list[DataFrame]:
-    return [read_table(spark, data_dir, n, fmt) for n in names]
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a table folder as it is, a single file as a glob matching only it."""
     jvm = spark.sparkContext._jvm

@@ -8,8 +8,6 @@ the very next calendar term.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Numeric model inputs, in the order of the scoring record.
 NUMERIC_FEATURES: tuple[str, ...] = (
     "term_number",
@@ -161,26 +159,3 @@ FEATURE_TABLE_COLUMNS: tuple[str, ...] = (
     "censored_flag",
     "persisted_next_term",
 )
-
-
-@dataclass(frozen=True)
-class SplitSpec:
-    """Time-ordered split on the calendar clock: train <= train_max < validation <= validation_max < test."""
-
-    train_max: int = TRAIN_MAX_TERM_ORDER
-    validation_max: int = VALIDATION_MAX_TERM_ORDER
-
-
-@dataclass(frozen=True)
-class InputSpec:
-    """The model inputs: numeric columns, categorical columns and the values each category may take."""
-
-    numeric: tuple[str, ...] = NUMERIC_FEATURES
-    categorical: tuple[str, ...] = CATEGORICAL_FEATURES
-    programs: tuple[str, ...] = PROGRAMS
-    entry_types: tuple[str, ...] = ENTRY_TYPES
-    protected: tuple[str, ...] = field(default=PROTECTED_ATTRIBUTES)
-
-    @property
-    def all(self) -> tuple[str, ...]:
-        return self.numeric + self.categorical

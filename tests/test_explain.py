@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.columns import sigmoid
 from termwise.operators import explain
+from termwise.operators.scorecard import Scorecard
 
 INPUTS = ("term_gpa", "credits_attempted", "program")
 BACKGROUND = [
@@ -53,3 +54,18 @@ def test_background_sample_is_reproducible(spark):
     b = explain.background_sample(df.repartition(13), 100).collect()
     assert len(a) == 100 and sorted(a) == sorted(b)
     assert len(explain.background_sample(df.limit(30), 100).collect()) == 30
+
+
+def test_explaining_moves_each_row_once(spark):
+    out = explain.permutation_contributions(rows(spark), BACKGROUND, INPUTS, linear)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_linear_contributions_of_a_card(spark):
+    numeric, categories = {"term_gpa": (3.0, 0.5, 0.8)}, {"program": {"Biology": 0.25}}
+    card = Scorecard("v", 0.5, 1.0, 0.0, 0.2, 0.5, 1, 2, numeric, categories, inputs=INPUTS)
+    found = {(r["student_id"], r["feature"]): r for r in explain.linear_contributions(rows(spark), card).collect()}
+    assert len(found) == 9 and {r["base_value"] for r in found.values()} == {0.5}
+    assert found["S1", "term_gpa"]["contribution"] == pytest.approx(0.8 * 0.9 / 0.5)
+    assert found["S1", "program"]["contribution"] == 0.25 and found["S1", "program"]["value"] == "Biology"
+    assert found["S2", "program"]["contribution"] == 0.0 and found["S2", "credits_attempted"]["contribution"] == 0.0

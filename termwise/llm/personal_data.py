@@ -3,7 +3,8 @@
 Patterns find e-mail and IP addresses, card and phone numbers. A word beside such an entity can reveal it as well, if it
 hardly ever occurs without it. How much a word tells is measured in information: the pointwise mutual information of word
 and entity over the whole corpus, as a share of the entity's own information content. From one share on a word is
-generalised, and from a higher one it is removed. All of this runs as DataFrame expressions.
+generalised, and from a higher one it is removed, wherever it occurs: away from the entity it discloses most. All of this
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -28,21 +29,23 @@ PATTERNS = {
 VALID_IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}"
 #: Characters on each side of an entity in which words are looked at.
 REACH = 60
-WORD = r"(?<=\s)[\p{L}\p{N}]{4,}+(?=[\s.,;:!?])"
+WORD = r"[\p{L}\p{N}\p{M}]++"
+#: A word that touches neither end of a piece of text, where it could be cut.
+WHOLE_WORD = r"(?<=[^\p{L}\p{N}\p{M}])[\p{L}\p{N}\p{M}]++(?=[^\p{L}\p{N}\p{M}])"
 
 MIN_CONTEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
 
-def _matches(text: Column, pattern: str, offset: Column) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """``value``, ``start`` and ``end`` of all matches: a match starts where the gaps and matches before it end."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    gaps = F.split(text, F.lit(pattern), -1)
     empty = F.array().cast("array<struct<value:string,start:bigint,end:bigint>>")
 
     def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], offset) + F.length(pair["gap"])
+        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0).cast("long")) + F.length(pair["gap"])
         span = F.struct(pair["value"].alias("value"), start.alias("start"), (start + F.length(pair["value"])).alias("end"))
         return F.concat(done, F.array(span))
 
@@ -62,103 +65,115 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _mark_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``, each with the text on both sides."""
+    """The rows with a further column ``entities``: the spans of all pattern kinds in ``text``, with their values."""
     needs = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
     digits = F.col("text").rlike("[0-9]")
-    start = F.lit(0).cast("long")
+    columns = docs.columns
     for kind, pattern in PATTERNS.items():
-        possible = needs.get(kind, digits)
-        docs = docs.withColumn(kind, F.when(possible, _matches(F.col("text"), pattern, start)))
-
-    def span(kind: str, rank: int):
-        def build(m: Column) -> Column:
-            left = F.greatest(m["start"] - REACH, F.lit(0))
-            return F.struct(
-                m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"),
-                m["value"].alias("value"), left.alias("left_start"),
-                F.substring("text", (left + 1).cast("int"), (m["start"] - left).cast("int")).alias("left"),
-                F.substring("text", (m["end"] + 1).cast("int"), F.lit(REACH)).alias("right"),
-            )
-
-        return build
-
-    valid = lambda kind: F.filter(kind, lambda m: _valid(kind, m["value"]))
-    of_kind = [F.coalesce(F.transform(valid(k), span(k, i)), F.array()) for i, k in enumerate(PATTERNS)]
-    return docs.select("doc_id", F.array_sort(F.concat(*of_kind)).alias("spans"))
-
-
-def _neighbour_words(marked: DataFrame) -> DataFrame:
-    """One row per word beside an entity: the entity, the word and its position, and a hash of the surroundings."""
-    each = marked.select("doc_id", F.explode("spans").alias("s")).select(
-        "doc_id",
-        F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity"),
-        F.xxhash64("s.left", "s.right").alias("context"),
-        F.concat(
-            _matches(F.col("s.left"), WORD, F.col("s.left_start")), _matches(F.col("s.right"), WORD, F.col("s.end"))
-        ).alias("words"),
-    )
-    return each.select("doc_id", "entity", "context", F.explode("words").alias("w")).select(
-        "doc_id", "entity", "context", F.lower("w.value").alias("word"), "w.start", "w.end"
+        docs = docs.withColumn(f"{kind}_matches", F.when(needs.get(kind, digits), _matches(F.col("text"), pattern)))
+
+    def spans(kind: str, rank: int) -> Column:
+        valid = F.filter(f"{kind}_matches", lambda m: _valid(kind, m["value"]))
+        return F.coalesce(F.transform(valid, lambda m: _span(m, rank, m["value"])), F.array())
+
+    return docs.select(*columns, F.array_sort(F.concat(*[spans(k, i) for i, k in enumerate(PATTERNS)])).alias("entities"))
+
+
+def _span(match: Column, rank: int, value: Column) -> Column:
+    return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), value.alias("value"))
+
+
+def _surroundings(docs: DataFrame) -> DataFrame:
+    """One row per entity found: its text, the entity, a hash of the text on both sides, and the words there."""
+
+    def sides(s: Column) -> Column:
+        low = F.greatest(s["start"] - REACH, F.lit(0))
+        left = F.substring("text", (low + 1).cast("int"), (s["start"] - low).cast("int"))
+        right = F.substring("text", (s["end"] + 1).cast("int"), F.lit(REACH))
+        # The first and last word of a text are whole, unlike words at the edge of what is looked at.
+        return F.struct(
+            F.concat_ws(":", s["rank"], F.lower(s["value"])).alias("entity"),
+            F.when(low == 0, F.concat(F.lit(" "), left)).otherwise(left).alias("left"),
+            F.when(F.length(right) < REACH, F.concat(right, F.lit(" "))).otherwise(right).alias("right"),
+        )
+
+    words = [F.regexp_extract_all(F.lower(side), F.lit(WHOLE_WORD), F.lit(0)) for side in ("s.left", "s.right")]
+    each = _mark_entities(docs).select("text_id", F.explode(F.transform("entities", sides)).alias("s"))
+    return each.select(
+        "text_id", "s.entity", F.xxhash64("s.left", "s.right").alias("context"), F.array_distinct(F.concat(*words)).alias("words")
     )
 
 
-def _disclosing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``entity``, ``word`` and ``share``: how much of the entity's information the word carries."""
+def _disclosing_words(docs: DataFrame, beside: DataFrame) -> DataFrame:
+    """``word`` and ``share``: how much of an entity's information the word carries, for the entity it tells most of."""
     total = docs.count()
-    contexts = near.select("entity", "word", "context").distinct()
-    together = contexts.groupBy("entity", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS)
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    near = beside.select("entity", "context", F.explode("words").alias("word"))
+    together = near.distinct().groupBy("entity", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS)
+    entities = beside.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     # Written out, so that its size is known: the plan sends the words to all tasks only if they are few.
-    path = work_path(docs.sparkSession, "words-near-entities")
-    together.join(entities, "entity").write.parquet(path)
-    together = docs.sparkSession.read.parquet(path)
+    together = _written(together.join(entities, "entity"), "words-near-entities")
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     # Counted before the join: a task sends each word once, however many of its documents have it.
     seen = words.groupBy("word").agg(F.count("*").alias("n_word"))
     n = F.lit(float(max(total, 2)))
     tells = F.log(n * F.col("n_both") / (F.greatest("n_word", "n_both") * F.col("n_entity")))
-    return together.join(seen, "word").select("entity", "word", (tells / F.log(n / F.col("n_entity"))).alias("share"))
+    # An entity that every text has carries no information, so no word discloses it.
+    share = tells / F.nullif(F.log(n / F.col("n_entity")), F.lit(0.0))
+    return together.join(seen, "word").groupBy("word").agg(F.max(share).alias("share"))
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
+    """``row`` (all columns of a document) and ``spans``, found in its own text whatever its id."""
+    text = F.coalesce(text_col, F.lit(""))
+    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_id"))
+    beside = cut_lineage(_surroundings(texts))
+    telling = _written(_disclosing_words(texts, beside).filter(F.col("share") >= GENERALISE_FROM), "disclosing-words")
+    # Every text is searched for the words, also those without an entity. A word is kept as the text spells it.
+    words = texts.select("text_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("form"))
+    removed = F.col("share") >= REMOVE_FROM
+    named = words.join(telling, F.lower("form") == F.col("word")).groupBy(F.col("text_id").alias("of_text")).agg(
+        F.collect_set(F.when(removed, F.col("form"))).alias("revealing"), F.collect_set(F.when(~removed, F.col("form"))).alias("related")
+    )
+    named = _written(named, "texts-with-disclosing-words")
+
+    def occurrences(kind: str) -> Column:
+        any_of = F.concat(F.lit(r"(?<![\p{L}\p{N}\p{M}])(?:"), F.array_join(kind, "|"), F.lit(r")(?![\p{L}\p{N}\p{M}])"))
+        found = F.when(F.size(kind) > 0, _matches(F.col("text"), any_of))
+        free = F.filter(found, lambda w: ~F.exists("entities", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+        return F.coalesce(F.transform(free, lambda m: _span(m, KINDS.index(kind), m["value"])), F.array())
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_id")).join(named, F.col("text_id") == F.col("of_text"), "left")
+    marked = _mark_entities(rows.select("row", "revealing", "related", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text")))
+    every = F.array_sort(F.concat("entities", occurrences("revealing"), occurrences("related")))
+    kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
+    return marked.select("row", F.transform(every, lambda s: F.struct(kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` in characters, end exclusive) of every document.
 
-    ``revealing`` and ``related`` words are added to the pattern kinds if they stand beside an entity in at least three
-    different surroundings, so exact copies of a text prove nothing. Null and empty texts have no spans; an empty table
-    gives no rows. Rows that repeat an id each get the spans of their own text and the words found for that id.
+    A word is ``revealing`` or ``related`` if it stands beside an entity in at least three different surroundings, so
+    exact copies of a text prove nothing, and seldom occurs without it. All its occurrences in all texts are then listed,
+    but for those inside an entity. Null and empty texts have no spans; an empty table gives no rows. Rows that repeat an
+    id, or have none, each get the spans of their own text.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    marked = cut_lineage(_mark_entities(docs))
-    near = _neighbour_words(marked)
-    telling = _disclosing_words(docs, near).filter(F.col("share") >= GENERALISE_FROM)
-    removed = F.col("share") >= REMOVE_FROM
-    extra = (
-        near.join(telling, ["entity", "word"])
-        .select(
-            F.col("doc_id").alias("of_doc"),
-            F.struct(
-                "start", F.when(removed, 4).otherwise(5).alias("rank"), "end", F.when(removed, "revealing").otherwise("related").alias("kind")
-            ).alias("span"),
-        )
-        .groupBy("of_doc")
-        .agg(F.collect_set("span").alias("extra"))
-    )
-    plain = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-    every = F.array_sort(F.concat(plain, F.coalesce("extra", F.array())))
-    return marked.join(extra, F.col("doc_id") == F.col("of_doc"), "left").select(
-        "doc_id", F.transform(every, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans")
-    )
+    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _with_spans(chosen, "text").select("row.doc_id", "spans")
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows and columns, with personal data in the text replaced.
 
     Entities become a word for their kind, such as ``[email]``; revealing words are removed and related ones become
     ``[word]``. Where spans overlap, the one that starts first counts. A null text stays null.
     """
-    spans = find_personal_data(docs, id_col, text_col).filter(F.size("spans") > 0).select(F.col("doc_id").alias("of_doc"), "spans")
-    spans = spans.dropDuplicates(["of_doc"])
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
 
     def replace(done: Column, s: Column) -> Column:
         gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
@@ -168,6 +183,5 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     finish = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, replace, finish))
-    joined = docs.join(spans, F.col(id_col) == F.col("of_doc"), "left")
-    return joined.select(*[clean.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, replace, finish))
+    return _with_spans(docs, text_col).select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -65,6 +65,17 @@ def test_a_word_that_always_stands_by_an_entity_is_removed(spark):
     assert "[email]" in clean[0] and "news" in clean[0] and clean[12] == rows[8][1]
 
 
+def test_a_disclosing_word_is_replaced_wherever_it_occurs(spark):
+    """Names and address are made up for the test."""
+    ends = ["early", "late", "soon", "twice", "again", "never"]
+    rows = [(i, f'Li said "Zebulon" of li@home.example {end}') for i, end in enumerate(ends)]
+    rows += [(10, "Nobody saw (Zebulon) or Li's garden"), (11, "Lithe Zebulons"), (None, "Zebulon"), (10, "x li@home.example")]
+    rows += [(20 + i, f"said of day {i}") for i in range(300)]
+    clean = {r.text for r in personal_data.sanitise(documents(spark, rows)).collect()}
+    expected = {"Nobody saw ([word]) or [word]'s garden", "Lithe Zebulons", "[word]", "x [email]", '[word] said "[word]" of [email] early'}
+    assert expected <= clean and "said of day 7" in clean
+
+
 def encoded(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body

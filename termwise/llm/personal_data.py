@@ -105,16 +105,27 @@ def _surroundings(docs: DataFrame) -> DataFrame:
 
 
 def _disclosing_words(docs: DataFrame, beside: DataFrame) -> DataFrame:
-    """``word`` and ``share``: how much of an entity's information the word carries, for the entity it tells most of."""
-    total = docs.count()
-    near = beside.select("entity", "context", F.explode("words").alias("word"))
-    together = near.distinct().groupBy("entity", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS)
-    entities = beside.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    """``word`` and ``share``: how much of an entity's information the word carries, for the entity it tells most of.
+
+    Words, entities, pairs and the total are all counted in distinct texts, so copies change nothing.
+    """
+    copies = docs.groupBy("text_id").agg(F.count("*").alias("copies"))
+    total = copies.count()
+    repeated = _written(copies.filter("copies > 1").withColumnRenamed("text_id", "of_text"), "repeated-texts")
+    near = beside.select("entity", "context", "text_id", F.explode("words").alias("word"))
+    together = near.groupBy("entity", "word").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("text_id").alias("n_both")
+    )
+    entities = beside.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     # Written out, so that its size is known: the plan sends the words to all tasks only if they are few.
-    together = _written(together.join(entities, "entity"), "words-near-entities")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    together = _written(together.filter(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), "words-near-entities")
+    # Each of n copies counts as one n-th, so the texts themselves need not be gathered to find the distinct ones.
+    words = docs.join(repeated, F.col("text_id") == F.col("of_text"), "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("part"),
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"),
+    )
     # Counted before the join: a task sends each word once, however many of its documents have it.
-    seen = words.groupBy("word").agg(F.count("*").alias("n_word"))
+    seen = words.groupBy("word").agg(F.round(F.sum("part")).alias("n_word"))
     n = F.lit(float(max(total, 2)))
     tells = F.log(n * F.col("n_both") / (F.greatest("n_word", "n_both") * F.col("n_entity")))
     # An entity that every text has carries no information, so no word discloses it.

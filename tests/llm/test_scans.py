@@ -76,6 +76,14 @@ def test_a_disclosing_word_is_replaced_wherever_it_occurs(spark):
     assert expected <= clean and "said of day 7" in clean
 
 
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    """The name and address are made up for the test."""
+    rows = [(i, f"Zebulon wrote from zeb@home.example on day {i % 4}") for i in range(60)]
+    rows += [(100 + i, f"nobody wrote from here on day {i}") for i in range(60)]
+    clean = {r.text for r in personal_data.sanitise(documents(spark, rows)).collect()}
+    assert {f" wrote from [email] on day {i}" for i in range(4)} <= clean
+
+
 def encoded(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body

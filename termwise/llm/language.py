@@ -48,12 +48,14 @@ def _letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (runs >> np.uint32(18)).astype(np.int64), counts
 
 
-def train_language(texts: DataFrame, sample_rows: int = 4000) -> LanguageModel:
-    """Fit on at most ``sample_rows`` rows of ``id``, ``text`` and ``declared``, chosen by a hash of the id."""
-    few = (
-        texts.filter("id IS NOT NULL AND declared IS NOT NULL").select("id", "declared")
-        .orderBy(F.xxhash64("id"), "id").limit(sample_rows).distinct().withColumnsRenamed({"id": "few_id", "declared": "language"})
-    )
+def train_language(texts: DataFrame, rows_per_language: int = 4000) -> LanguageModel:
+    """Fit on rows of ``id``, ``text`` and ``declared``: about ``rows_per_language`` of each language declared anywhere.
+
+    Rows are chosen by a hash of the id. A language with fewer rows is learned from all of them, however large the table.
+    """
+    known = texts.filter("id IS NOT NULL AND declared IS NOT NULL")
+    share = known.groupBy(F.col("declared").alias("language")).agg((F.lit(rows_per_language) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +71,9 @@ def train_language(texts: DataFrame, sample_rows: int = 4000) -> LanguageModel:
             values = [c.astype(np.int64).tobytes() for c in counts.values()]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(values, pa.binary())], ["language", "counts"])
 
-    sample = texts.join(F.broadcast(few), F.col("id") == F.col("few_id")).select("text", "language")
+    # One row per language, so sending them to every task is safe at any size of the table.
+    sample = known.join(F.broadcast(share), F.col("declared") == F.col("language")).filter(draw < F.col("share"))
+    sample = sample.select("text", "language").repartition("language")  # each task returns a table per language it holds
     total: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(scan, "language string, counts binary").toLocalIterator():
         total[row.language] = total.get(row.language, 0) + np.frombuffer(row.counts, dtype=np.int64)

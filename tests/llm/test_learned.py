@@ -58,6 +58,12 @@ def test_language_follows_text_and_then_other_evidence(spark):
     assert [found[i].language for i in (901, 902, 903)] == ["und"] * 3 and not found[901].kept
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "the stone with light", "en", None) for i in range(3000)] + [(5000 + i, "der stein mit licht", "de", None) for i in range(2)]
+    texts = spark.createDataFrame(rows, "id long, text string, declared string, host string")
+    assert language.train_language(texts, 20).languages == ["de", "en"]
+
+
 def test_packing_is_whole_and_free_of_conflicts(spark):
     rng = random.Random(6)
     rows = [(i, rng.randint(0, 90), "hot" if i % 3 else f"s{i % 7}", i % 40 if i % 2 else None) for i in range(400)]

@@ -77,7 +77,7 @@ def link_near_vectors(
     pair exactly at the limit is missed with a chance of about two in a hundred, closer pairs far less often.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable, and ``kept`` marks
     the vector that has this id. Null and zero vectors, and those with null or non-finite numbers, link with nothing,
-    as do vectors of different lengths. Rows without an id are left out. A cell with very many vectors is cut into
+    as do vectors of different lengths with each other. Rows without an id are left out. A cell with very many vectors is cut into
     blocks, and each pair of blocks is a task of its own; tasks return one row per vector, never pairs.
     """
     size, total = vectors.select(F.max(F.size(vector_col)), F.count("*")).first()
@@ -91,39 +91,40 @@ def link_near_vectors(
     coarse = rng.standard_normal((size, sets * CELL_DIRECTIONS))
     shift = rng.random(sets * CELL_DIRECTIONS) * CELL_WIDTH
     spread = rng.integers(1, 1 << 62, CELL_DIRECTIONS, dtype=np.int64) | 1
+    of_length = rng.integers(1, 1 << 62, dtype=np.int64) | 1
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units = [], []
+            by_length: dict[int, tuple[list[int], list[np.ndarray]]] = {}
             for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 x = np.array([math.nan if c is None else c for c in v or [0.0]], dtype=np.float64)
                 top = np.abs(x).max(initial=0.0)
-                if len(x) == size and np.isfinite(top) and top > 0:
+                if np.isfinite(top) and top > 0:
+                    ids, units = by_length.setdefault(len(x), ([], []))
                     ids.append(i)
                     units.append(x / top / np.linalg.norm(x / top))
-            if not ids:
-                continue
-            unit = np.array(units)
-            steps = np.floor((unit @ coarse + shift) / CELL_WIDTH).astype(np.int64).reshape(len(ids), sets, -1)
-            cells = (steps * spread).sum(axis=2)
-            for s in range(sets):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(ids), s, dtype=np.int32)), pa.array(cells[:, s].copy()), pa.array(ids, pa.int64()),
-                        pa.array([u.tobytes() for u in unit], pa.binary()), pa.array(list(cells), pa.list_(pa.int64())),
-                    ],
-                    ["cell_set", "cell", "vec_id", "unit", "cells"],
-                )
+            for length, (ids, units) in by_length.items():
+                unit = np.array(units)
+                steps = np.floor((unit @ coarse[:length] + shift) / CELL_WIDTH).astype(np.int64).reshape(len(ids), sets, -1)
+                cells = (steps * spread).sum(axis=2) + np.array([length]) * of_length
+                for s in range(sets):
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(ids), s, dtype=np.int32)), pa.array(cells[:, s].copy()), pa.array(ids, pa.int64()),
+                            pa.array([u.tobytes() for u in unit], pa.binary()), pa.array(list(cells), pa.list_(pa.int64())),
+                        ],
+                        ["cell_set", "cell", "vec_id", "unit", "cells"],
+                    )
 
     def compare(rows: pa.Table) -> pa.Table:
         one, two = rows.column("first_block")[0].as_py(), rows.column("second_block")[0].as_py()
         s = rows.column("cell_set")[0].as_py()
         block = rows.column("block").to_numpy()
         ids = rows.column("vec_id").to_numpy()
-        unit = np.frombuffer(b"".join(rows.column("unit").to_pylist()), dtype=np.float64).reshape(len(ids), size)
+        unit = np.frombuffer(b"".join(rows.column("unit").to_pylist()), dtype=np.float64).reshape(len(ids), -1)
         cells = np.array(rows.column("cells").to_pylist(), dtype=np.int64)
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        i, j = _close(unit[left], unit[right], directions, window, count, min_cosine)
+        i, j = _close(unit[left], unit[right], directions[: unit.shape[1]], window, count, min_cosine)
         i, j = left[i], right[j]
         new = (i < j) if one == two else np.ones(len(i), dtype=bool)
         new &= cells[i, s] == cells[j, s]
@@ -151,10 +152,10 @@ def link_near_vectors(
     )
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("partner")
     bundle = F.when(F.col("n") > BUNDLE_ROWS, F.col("cell")).otherwise(F.pmod(F.xxhash64("cell"), F.lit(bundles)))
-    dealt = dealt.select("cell_set", bundle.alias("bundle"), "vec_id", "unit", "cells", "block", partner).select(
+    dealt = dealt.select("cell_set", bundle.alias("bundle"), F.length("unit").alias("size"), "vec_id", "unit", "cells", "block", partner).select(
         "*", F.least("block", "partner").alias("first_block"), F.greatest("block", "partner").alias("second_block")
     )
-    found = dealt.groupBy("cell_set", "bundle", "first_block", "second_block").applyInArrow(compare, "vec_id long, links long, least long")
+    found = dealt.groupBy("cell_set", "bundle", "size", "first_block", "second_block").applyInArrow(compare, "vec_id long, links long, least long")
     found = cut_lineage(found.groupBy("vec_id", "least").agg(F.sum("links").alias("links")))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
     counts = found.groupBy(F.col("vec_id").alias("linked")).agg(F.sum("links").alias("n_links"))

@@ -97,3 +97,9 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert {i: found[i].n_links for i in groups} == {i: int(near[i].sum()) - 1 for i in groups}
     assert {i: found[i].component_id for i in groups} == groups
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
+
+
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rows = [(i, [1.0, 2.0, 3.0 + i / 100]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (20, [math.nan] * 4)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {i: (4, 0) for i in range(5)} | {10: (1, 10), 11: (1, 10), 20: (0, 20)}

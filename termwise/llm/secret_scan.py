@@ -30,11 +30,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]+)-----END [A-Z ]*PRIVATE KEY-----")
+#: Between the lines of a key: white space, or line breaks and slashes as JSON and settings files escape them.
+LINE_BREAKS = re.compile(r"\\+[nrt]|[\s\\]")
 #: Base64 of a sequence, of an OpenSSH container, and hex of a sequence.
 ENCODED_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/]{30,}={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Password-based encryption of PKCS#5 and PKCS#12. Other algorithms before an octet string name a mere digest.
+ENCRYPTIONS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -57,7 +61,7 @@ def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a PKCS#1, PKCS#8 or SEC1 private key, or an OpenSSH one."""
+    """Whether bytes are a PKCS#1, PKCS#8 (plain or encrypted) or SEC1 private key, or an OpenSSH one."""
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
         for _ in range(3):  # cipher, key derivation, its options
@@ -69,6 +73,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
     inner = der_elements(outer[0][1])
+    if inner and [t for t, _ in inner] == [SEQUENCE, OCTETS]:
+        algorithm = der_elements(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == OBJECT_ID and algorithm[0][1].startswith(ENCRYPTIONS)
     if not inner or len(inner) < 2 or inner[0][0] != INTEGER or len(inner[0][1]) != 1:
         return False
     tags = [t for t, _ in inner]
@@ -104,7 +111,7 @@ def secret_spans(text: str, raw: bytes) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    keys = {m.span(1) for m in PEM.finditer(text) if is_private_key(_from_base64("".join(m[1].split())))} if "-----BEGIN" in text else set()
+    keys = {m.span(1) for m in PEM.finditer(text) if is_private_key(_from_base64(LINE_BREAKS.sub("", m[1])))} if "-----BEGIN" in text else set()
     for m in ENCODED_KEY.finditer(text):
         if not any(a <= m.start() < b for a, b in keys) and is_private_key(_from_base64(m[0])):
             keys.add(m.span())

@@ -106,6 +106,22 @@ def test_keys_and_tokens_need_their_structure(spark):
     assert found[2] == found[4] == []
 
 
+def test_keys_with_escaped_lines_and_encrypted_keys():
+    """The keys are made up for the test; a digest has the form of an encrypted key but for its algorithm."""
+    plain = encoded(0x30, encoded(2, b"\0") + encoded(2, b"\x01" * 40) * 8)
+    sealed = lambda name: encoded(0x30, encoded(0x30, encoded(6, bytes.fromhex(name)) + encoded(0x30, b"")) + encoded(4, b"\x07" * 64))
+    for kind, key, known in (
+        ("RSA ", plain, True),
+        ("ENCRYPTED ", sealed("2a864886f70d01050d"), True),
+        ("", sealed("608648016503040201"), False),
+    ):
+        lines = base64.encodebytes(key).decode()
+        for body in ("\n" + lines, "\\n" + lines.replace("\n", "\\n"), "\\n" + lines.replace("\n", "\\r\\n").replace("/", "\\/")):
+            text = f'"key": "-----BEGIN {kind}PRIVATE KEY-----{body}-----END {kind}PRIVATE KEY-----"'
+            found = [text[a:b] for k, a, b in secret_scan.secret_spans(text, text.encode()) if k == "private_key"]
+            assert found == [body] * known
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

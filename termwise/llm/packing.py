@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.llm import simhash
 from termwise.llm.components import cut_lineage
 
 #: Documents packed together by one task.
@@ -147,10 +148,18 @@ def pack_documents(sized: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def word_lengths(docs: DataFrame) -> DataFrame:
-    """Documents as rows to pack: their length in words, and copies told by a hash of the lower-cased text."""
-    return docs.select(
+    """Documents as rows to pack: their length in words, and exact and near copies of a text as one cluster.
+
+    Copies are told by the text alone, so documents that repeat an id or have none are covered. A null text has no copies.
+    """
+    lower = F.lower("text")
+    texts = docs.filter("text IS NOT NULL").select(F.xxhash64(lower).alias("text_id"), lower.alias("text"))
+    groups = simhash.near_duplicates(texts, shingle_words=3, max_bits=2, id_col="text_id")
+    clusters = cut_lineage(groups.select(F.col("doc_id").alias("of_text"), F.col("component_id").alias("cluster")).distinct())
+    sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("length"),
         "source",
-        F.when(F.col("text").isNotNull(), F.xxhash64(F.lower("text"))).alias("cluster"),
+        F.when(F.col("text").isNotNull(), F.xxhash64(lower)).alias("text_id"),
     )
+    return sized.join(clusters, F.col("text_id") == F.col("of_text"), "left").select("doc_id", "length", "source", "cluster")

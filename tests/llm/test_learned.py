@@ -64,6 +64,13 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert language.train_language(texts, 20).languages == ["de", "en"]
 
 
+def test_near_copies_are_one_cluster(spark):
+    text = dict(mixed_rows())[34]
+    rows = [(1, text), (2, text.replace(" ", "  ")), (None, text + " end"), (4, "another text"), (5, None)]
+    found = [r.cluster for r in packing.word_lengths(documents(spark, rows)).orderBy("length").collect()]
+    assert found[0] is None and found[1] != found[2] == found[3] == found[4]
+
+
 def test_packing_is_whole_and_free_of_conflicts(spark):
     rng = random.Random(6)
     rows = [(i, rng.randint(0, 90), "hot" if i % 3 else f"s{i % 7}", i % 40 if i % 2 else None) for i in range(400)]

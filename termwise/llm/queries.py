@@ -20,18 +20,28 @@ from termwise.llm import (
     repeated_passages,
     secret_scan,
     simhash,
+    token_alignment,
+    token_counts,
     vector_dedup,
+    whitening,
 )
 
 #: One in four documents, by a checksum of the id, is never learned from.
 HELD_OUT_REMAINDER = 2
 ACCEPT_SCORE = 0.7
+#: Tokens that a document may have to fit into one training sequence.
+TOKEN_LIMIT = 512
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(path: str | None, name: str) -> str:
+    """A tokenizer file given by its path, or the named one in the folder ``TOKENIZER_DIR``."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -128,3 +138,21 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document, by kind."""
     return _span_digest(personal_data.find_personal_data(_table(spark, data_dir, "documents")), tuple(personal_data.PATTERNS))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest principal components of the different embeddings."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), count=4)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one sequence of 512 tokens."""
+    path = _tokenizer(tokenizer_path, "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    a_path, b_path = _tokenizer(a_path, "byte_bpe_50k.json"), _tokenizer(b_path, "piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), a_path, b_path)

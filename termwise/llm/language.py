@@ -34,6 +34,11 @@ class LanguageModel:
     log_probability: np.ndarray
 
 
+def _code(declared: str) -> Column:
+    """The two or three letters that name the language in a tag such as ``en-GB``, in lower case; empty for other texts."""
+    return F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
+
+
 def _letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash bucket of every run of three bytes, and whether the run counts: it has a letter and no digit.
 
@@ -51,9 +56,9 @@ def _letter_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train_language(texts: DataFrame, rows_per_language: int = 4000) -> LanguageModel:
     """Fit on rows of ``id``, ``text`` and ``declared``: about ``rows_per_language`` of each language declared anywhere.
 
-    Rows are chosen by a hash of the id. A language with fewer rows is learned from all of them, however large the table.
+    Regional tags such as ``en-GB`` count as their language. Rows are chosen by a hash of the id. A language with fewer rows is learned from all of them, however large the table.
     """
-    known = texts.filter("id IS NOT NULL AND declared IS NOT NULL")
+    known = texts.filter("id IS NOT NULL").select("id", "text", _code("declared").alias("declared")).filter("declared != ''")
     share = known.groupBy(F.col("declared").alias("language")).agg((F.lit(rows_per_language) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30)
 
@@ -118,10 +123,9 @@ def identify_language(texts: DataFrame, model: LanguageModel, accept: float = 0.
     """
     names = [*model.languages, UNKNOWN]
     columns = [f"p{i}" for i in range(len(names))]
-    code = F.lower(F.regexp_extract("declared", "^([A-Za-z]{2,3})", 1))
     rows = _text_evidence(texts, model).select(
         "id",
-        F.coalesce(code, F.lit("")).alias("declared"),
+        F.coalesce(_code("declared"), F.lit("")).alias("declared"),
         F.lower(F.coalesce("host", F.lit(""))).alias("host"),
         "runs",
         F.transform("likelihood", lambda x: x * F.lit(EVIDENCE_SHARE)).alias("likelihood"),

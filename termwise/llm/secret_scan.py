@@ -28,7 +28,8 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: It begins where a run of its characters does, so a long run is read once.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]+)-----END [A-Z ]*PRIVATE KEY-----")
 #: Between the lines of a key: white space, or line breaks and slashes as JSON and settings files escape them.
 LINE_BREAKS = re.compile(r"\\+[nrt]|[\s\\]")
@@ -125,7 +126,8 @@ def secret_spans(text: str, raw: bytes) -> list[tuple[str, int, int]]:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` in characters, end exclusive) of every document.
 
-    Spans of one kind do not overlap; spans of different kinds may. Null and empty texts have none.
+    Spans of one kind do not overlap; spans of different kinds may. Null and empty texts have none. Repeated rows and
+    rows without an id each give a row; an empty table gives none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,9 +107,29 @@ def _hash_windows(size: int, ranges: int):
     return scan
 
 
+#: Shifts of an id that are mixed into it, so that ids in even steps reach all parts.
+SHIFTS = (6, 17, 31)
+
+
+def _part_of_ids(ids: np.ndarray, parts: int) -> np.ndarray:
+    mixed = ids.copy()
+    for s in SHIFTS:
+        mixed ^= ids >> s
+    return mixed % parts
+
+
+def _part_of_rows(parts: int) -> Column:
+    """The same for the rows of a table. Rows without an id, for which nothing is marked, are spread by their text."""
+    doc_id = F.col("doc_id").cast("long")
+    mixed = doc_id
+    for s in SHIFTS:
+        mixed = mixed.bitwiseXOR(F.shiftright(doc_id, s))
+    return F.pmod(F.coalesce(mixed, F.xxhash64("text")), F.lit(parts)).cast("long")
+
+
 def _by_part(docs: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple]:
     """Entries packed by the part of the documents to which they go."""
-    part = docs % parts
+    part = _part_of_ids(docs, parts)
     order = np.argsort(part, kind="stable")
     part, docs, hashes = part[order], docs[order], hashes[order]
     bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
@@ -182,12 +202,11 @@ def _with_marks(docs: DataFrame, window_words: int, cut: Callable[[pa.Table, lis
     ranges, parts = (max(1, math.ceil(size / n)) for n in (BYTES_PER_RANGE, BYTES_PER_PART))
     cells = text.filter("doc_id IS NOT NULL").mapInArrow(_hash_windows(window_words, ranges), PACKED)
     marks = cells.groupBy("hash_range").applyInArrow(_mark_later(parts), MARKED)
-    part = F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(parts)), F.lit(0)).cast("long")
 
     def apply(rows: pa.Table, marked: pa.Table) -> pa.Table:
         return cut(rows, _marks_of(rows.column("doc_id").cast(pa.int64()), marked))
 
-    return docs.groupBy(part.alias("part")).cogroup(marks.groupBy("for_part")).applyInArrow(apply, schema)
+    return docs.groupBy(_part_of_rows(parts).alias("part")).cogroup(marks.groupBy("for_part")).applyInArrow(apply, schema)
 
 
 def remove_repeated_passages(

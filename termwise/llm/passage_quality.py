@@ -105,11 +105,11 @@ def fit_attention(texts: list[np.ndarray], y: np.ndarray, epochs: int = 12, batc
     return w
 
 
-def train_passage_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Weights:
+def train_passage_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_characters: int = 1 << 24) -> Weights:
     """Fit on at most ``sample_rows`` rows of ``labels.quality``; pass only the labels that may be learned from.
 
-    Passages are encoded by the tasks. A text of over 256 passages sends the driver evenly spaced ones, so that the
-    sample's size has a bound; scoring always reads every passage.
+    Passages are encoded by the tasks, and the driver fits on all passages of the sampled rows. Their texts have at most
+    ``sample_characters`` characters together: a row that would exceed this is not learned from.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +118,14 @@ def train_passage_quality(docs: DataFrame, labels: DataFrame, sample_rows: int =
                 x, first = passages(block)
                 rows = []
                 for i, j in zip(first[:-1], first[1:]):
-                    rows.append(x[np.unique(np.linspace(i, j - 1, 256).astype(int))].astype(np.float16).tobytes())
+                    rows.append(x[i:j].astype(np.float16).tobytes())
                 part = batch.slice(block.low, block.high - block.low)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(rows, pa.binary())], ["doc_id", "label", "x"]
                 )
 
     schema = "doc_id long, label int, x binary"
-    rows = labelled_sample(docs, labels, "quality", sample_rows).mapInArrow(scan, schema).toArrow().sort_by("doc_id")
+    rows = labelled_sample(docs, labels, "quality", sample_rows, sample_characters).mapInArrow(scan, schema).toArrow().sort_by("doc_id")
     texts = [np.frombuffer(b, dtype=np.float16).reshape(-1, 2 * BUCKETS) for b in rows["x"].to_pylist()]
     return fit_attention(texts, rows["label"].to_numpy())
 

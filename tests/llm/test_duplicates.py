@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from odd_rows import documents, mixed_rows
 from termwise.llm import repeated_passages, simhash, vector_dedup
@@ -103,3 +104,13 @@ def test_vectors_are_compared_with_those_of_their_length(spark):
     rows = [(i, [1.0, 2.0, 3.0 + i / 100]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (20, [math.nan] * 4)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert found == {i: (4, 0) for i in range(5)} | {10: (1, 10), 11: (1, 10), 20: (0, 20)}
+
+
+def test_parts_are_even_for_ids_in_steps_and_rows_without_an_id(spark):
+    rows = [(64 * i, f"text {i}") for i in range(2000)] + [(None, f"text {i}") for i in range(2000)]
+    docs = documents(spark, rows)
+    sizes = docs.groupBy(repeated_passages._part_of_rows(16).alias("part"), F.isnull("doc_id").alias("no_id")).count().collect()
+    assert len(sizes) == 32 and max(r["count"] for r in sizes) < 250
+    ids = np.array([64 * i for i in range(2000)] + [-5, 2**62])
+    found = spark.createDataFrame([(int(i), "") for i in ids], "doc_id long, text string").select(repeated_passages._part_of_rows(16).alias("p"))
+    assert [r.p for r in found.collect()] == repeated_passages._part_of_ids(ids, 16).tolist()

@@ -7,6 +7,7 @@ import pytest
 
 from odd_rows import documents, mixed_rows
 from termwise.llm import language, packing, passage_quality, quality_rules
+from termwise.llm.labelled import labelled_sample
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,35 @@ def test_packing_is_whole_and_free_of_conflicts(spark):
         known = [cluster[p.doc_id] for p in held if cluster[p.doc_id] is not None]
         assert len(known) == len(set(known))
     assert packing.pack_documents(sized.limit(0)).count() == 0
+
+
+def test_regional_tags_are_one_language(spark):
+    rng = random.Random(9)
+    words = {"en": ["the", "stone", "with", "light", "of", "winter"], "de": ["der", "stein", "mit", "licht", "und", "schnee"]}
+    tags = ["en", "en-US", "en-GB", "EN"]
+    rows = [(i, " ".join(rng.choice(words["en"]) for _ in range(30)), tags[i % 4], None) for i in range(200)]
+    rows += [(1000 + i, " ".join(rng.choice(words["de"]) for _ in range(30)), ["de-AT", "de", "unknown tag"][i % 3], None) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id long, text string, declared string, host string")
+    model = language.train_language(texts)
+    assert model.languages == ["de", "en"]
+    found = {r.id: r for r in language.identify_language(texts, model).collect()}
+    assert all(r.kept and r.language == ("en" if i < 1000 else "de") for i, r in found.items())
+
+
+def test_models_learn_from_tables_with_clashing_columns_and_long_texts(spark, judged):
+    docs, labels, held_out = judged
+    long_text = " ".join(["river stone light winter"] * 10_000)  # 400 passages
+    docs = docs.unionByName(documents(spark, [(5000, long_text)])).selectExpr("*", "1 AS label", "2 AS labelled_id", "'x' AS size")
+    labels = labels.unionByName(spark.createDataFrame([(5000, 1, 0)], labels.schema))
+    weights = passage_quality.train_passage_quality(docs, labels)
+    found = {r.doc_id: r for r in passage_quality.score_passage_quality(docs, weights).collect()}
+    assert sum((found[i].score >= 0.5) == (i % 2 == 1) for i in held_out) / len(held_out) > 0.95
+    assert found[5000].passages == 400
+    assert quality_rules.judge_quality(docs, quality_rules.train_quality(docs, labels)).count() == docs.count()
+
+
+def test_a_sample_of_labelled_texts_keeps_to_its_length(spark, judged):
+    docs, labels, _ = judged
+    sample = labelled_sample(docs, labels, "quality", 100, characters=20_000).collect()
+    assert 0 < sum(len(r.text) for r in sample) <= 20_000 and {r.label for r in sample} == {0, 1}
+    assert labelled_sample(docs, labels, "quality", 100, characters=0).count() == 0

@@ -4,6 +4,7 @@ import base64
 import json
 import os
 import re
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -135,3 +136,10 @@ def test_byte_pairs_equal_the_library_and_round_trip(spark, tokenizer_path):
     for i, text in rows:
         assert found[i].token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert found[i].decoded_text == (text or "")
+
+
+def test_long_runs_of_token_starts_are_read_once():
+    text = "eyJ" * 300_000
+    begin = time.perf_counter()
+    assert secret_scan.secret_spans(text, text.encode()) == []
+    assert time.perf_counter() - begin < 5

@@ -19,14 +19,14 @@ def one_text_per_id(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     These ids lie from 2^62 on, so a document with an ordinary id is preferred among copies.
     """
-    text_id = F.xxhash64(F.coalesce("text", F.lit("")))
+    text_id = F.xxhash64(F.coalesce("text", F.lit("")))  # only the documents have a text, so its name is never ambiguous
     shared = docs.groupBy(F.col("doc_id").alias("of_doc")).agg(F.min(text_id).alias("first_text"), F.max(text_id).alias("last_text"))
     path = work_path(spark, "ids-of-different-texts")
     shared.filter("of_doc IS NOT NULL AND first_text != last_text").write.parquet(path)
-    joined = docs.join(spark.read.parquet(path), F.col("doc_id") == F.col("of_doc"), "left")
+    joined = docs.alias("d").join(spark.read.parquet(path).alias("s"), F.col("d.doc_id") == F.col("s.of_doc"), "left")
     made = text_id.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    own = F.when(F.col("doc_id").isNull() | (text_id != F.col("first_text")), made).otherwise(F.col("doc_id"))
-    return joined.select(*[own.alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+    own = F.when(F.col("d.doc_id").isNull() | (text_id != F.col("s.first_text")), made).otherwise(F.col("d.doc_id"))
+    return joined.select(*[own.alias(c) if c == "doc_id" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +34,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     docs = one_text_per_id(spark, docs)
     texts = language.document_texts(docs)
     found = language.identify_language(texts, language.train_language(texts)).filter("kept")
-    found = found.select(F.col("id").alias("of_doc"), "language").dropDuplicates(["of_doc"])
-    joined = docs.join(found, F.col("doc_id") == F.col("of_doc"))
-    return joined.select(*[F.col("language").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
+    found = found.select("id", "language").dropDuplicates(["id"])
+    joined = docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.id"))
+    return joined.select(*[F.col("f.language").alias(c) if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("of_doc"))
-    return docs.join(first, F.col("doc_id") == F.col("of_doc"), "left_semi").dropDuplicates(["doc_id"])
+    first = groups.filter("doc_id = component_id").select("doc_id")
+    return docs.alias("d").join(first.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"), "left_semi").dropDuplicates(["doc_id"])
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ per-subgroup, per-term and per-model metrics.
 
 Ranking metrics need running sums over the scores in order. A window over all
 scores would run in one task, so the running sum is split by score: rows are
-first reduced to distinct (group, score) counts, each group's span is cut into
-ranges, crowded ranges are cut again by what they hold (see ``value_ranges``),
+first reduced to distinct (group, score) counts, each group is cut into ranges
+with about equally many scores (see ``value_ranges``),
 per-range totals give each range its offset, and each range then sums its own
 scores. The result is exact; ties in the score count half.
 """
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from termwise.functions.columns import ratio_or_zero
 
-DEFAULT_BUCKETS = 512
-#: A range with more distinct values than this is cut again.
+#: Running sums are split into ranges of about so many distinct values.
 VALUES_PER_RANGE = 50_000
+#: Values of each range that are looked at to find the borders.
+SAMPLES_PER_RANGE = 64
 _ALL = "_all_rows"
 
 
@@ -58,39 +59,24 @@ def score_counts(df: DataFrame, label: str, score: str, groups: Sequence[str]) -
     )
 
 
-def value_ranges(
-    counts: DataFrame,
-    groups: Sequence[str],
-    order: str,
-    buckets: int = DEFAULT_BUCKETS,
-    bounds: tuple[float, float] | None = None,
-    values_per_range: int = VALUES_PER_RANGE,
-) -> DataFrame:
-    """Add ``_bucket``, which grows with ``order``, so that no bucket of a group holds too many of its values.
+def value_ranges(counts: DataFrame, groups: Sequence[str], order: str, values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
+    """Add ``_bucket``, which grows with ``order``, so that each bucket of a group holds about ``values_per_range`` values.
 
-    A group's span is cut into ``buckets`` ranges of equal width. Each range is then cut between the smallest and the
-    largest value it really holds, into as many parts as its number of values asks for, so values that crowd in a small
-    interval, or a span stretched by an outlier, still spread over many tasks. Only counts and extremes decide, so a
-    task that runs again finds the same buckets.
+    ``counts`` holds one row per group and value. Borders are taken from a sample of the values, which a hash of the value
+    draws: outliers and crowded values so change nothing, a small group is one bucket, and a task that runs again finds
+    the same borders.
     """
-    x = F.col(order).cast("double")
-    if bounds is not None:
-        lo, hi = bounds
-        pos = (x - F.lit(lo)) / F.lit(hi - lo)
-        staged = counts
-    else:
-        span = counts.groupBy(*groups).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-        staged = counts.join(span, list(groups), "inner")
-        width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
-        pos = F.when(width > 0, (x - F.col("_lo").cast("double")) / width).otherwise(F.lit(0.0))
-    coarse = F.least(F.greatest(F.floor(pos * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("long")
-    staged = staged.withColumn("_range", coarse)
-    held = staged.groupBy(*groups, "_range").agg(F.count("*").alias("_values"), F.min(x).alias("_from"), F.max(x).alias("_to"))
-    parts = F.ceil(F.col("_values") / F.lit(values_per_range))
-    inner = F.col("_to") - F.col("_from")
-    part = F.when((parts > 1) & (inner > 0), F.least(F.floor((x - F.col("_from")) / inner * parts), parts - 1)).otherwise(0)
-    bucket = F.col("_range") * F.lit(1 << 32) + F.coalesce(part, F.lit(0))
-    return staged.join(held, [*groups, "_range"], "inner").select(*counts.columns, bucket.alias("_bucket"))
+    drawn = F.pmod(F.xxhash64(order), F.lit(values_per_range)) < SAMPLES_PER_RANGE
+    sample = counts.where(drawn).groupBy(*groups).agg(F.array_sort(F.collect_list(order)).alias("_sample"))
+    every = lambda values, step: F.filter(values, lambda _, i: (i + 1) % step == 0)
+    borders = sample.select(*groups, every(F.col("_sample"), SAMPLES_PER_RANGE).alias("_borders"))
+    borders = borders.withColumn("_step", F.greatest(F.ceil(F.sqrt(F.size("_borders"))), F.lit(1)).cast("int"))
+    borders = borders.withColumn("_coarse", every(F.col("_borders"), F.col("_step")))
+    # A value's bucket is the number of borders below it, found among every n-th border first.
+    below = lambda values: F.size(F.filter(values, lambda border: border < F.col(order)))
+    start = below(F.col("_coarse")) * F.col("_step")
+    bucket = F.when(F.size("_borders") > 0, start + below(F.slice("_borders", start + 1, F.col("_step"))))
+    return counts.join(borders, list(groups), "left").select(*counts.columns, F.coalesce(bucket, F.lit(0)).alias("_bucket"))
 
 
 def running_sums(
@@ -98,17 +84,14 @@ def running_sums(
     groups: Sequence[str],
     order: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    bounds: tuple[float, float] | None = None,
     values_per_range: int = VALUES_PER_RANGE,
 ) -> DataFrame:
     """Inclusive running sums of ``value_cols`` over ``order`` within each group, split by value range.
 
-    ``counts`` must hold one row per (group, order value). ``bounds`` gives a known span of
-    the order column (for probabilities, (0, 1)); otherwise each group's min and max are used.
+    ``counts`` must hold one row per (group, order value).
     Output adds ``cum_<col>`` for each value column.
     """
-    staged = value_ranges(counts, groups, order, buckets, bounds, values_per_range)
+    staged = value_ranges(counts, groups, order, values_per_range)
     per_bucket = staged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in value_cols])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -129,8 +112,7 @@ def ranking_metrics(
     label: str,
     score: str,
     groups: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    bounds: tuple[float, float] | None = (0.0, 1.0),
+    values_per_range: int = VALUES_PER_RANGE,
     threshold: float = 0.5,
 ) -> DataFrame:
     """All binary metrics per group from one pass over the rows (labels must be 0 or 1).
@@ -143,7 +125,7 @@ def ranking_metrics(
     """
     df, keys = _keys(df, groups)
     counts = score_counts(df, label, score, keys)
-    cum = running_sums(counts, keys, score, ["pos", "neg"], buckets, bounds)
+    cum = running_sums(counts, keys, score, ["pos", "neg"], values_per_range)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     s = F.col(score).cast("double")
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
@@ -186,13 +168,13 @@ def binary_metrics(
     prob: str,
     groups: Sequence[str] = (),
     threshold: float = 0.5,
-    buckets: int = DEFAULT_BUCKETS,
+    values_per_range: int = VALUES_PER_RANGE,
 ) -> DataFrame:
     """n, confusion counts, positive_rate, precision, recall, f1, brier_score, roc_auc, average_precision per group.
 
     Rows whose label is neither 0 nor 1 are ignored.
     """
-    return ranking_metrics(df.where(F.col(label).isin(0, 1)), label, prob, groups, buckets, (0.0, 1.0), threshold)
+    return ranking_metrics(df.where(F.col(label).isin(0, 1)), label, prob, groups, values_per_range, threshold)
 
 
 METRIC_ORDER = (
@@ -294,7 +276,7 @@ def calibration_curve(df: DataFrame, label: str, prob: str, n_bins: int = 10) ->
     ``exact_quantiles``); a row's bin is the number of interior edges strictly below its p.
     """
     qs = [i / n_bins for i in range(n_bins + 1)]
-    quantiles = exact_quantiles(df.select(prob), [], prob, qs, bounds=(0.0, 1.0))
+    quantiles = exact_quantiles(df.select(prob), [], prob, qs)
     edges = quantiles.select(
         F.transform(F.array_sort(F.collect_list(F.struct("q", "quantile"))), lambda e: e["quantile"]).alias("e")
     ).scalar()
@@ -351,14 +333,10 @@ def exact_quantiles(
     groups: Sequence[str],
     value: str,
     quantiles: Sequence[float],
-    buckets: int = DEFAULT_BUCKETS,
-    bounds: tuple[float, float] | None = None,
+    values_per_range: int = VALUES_PER_RANGE,
 ) -> DataFrame:
     """(groups..., q, quantile) with linear interpolation between order statistics (position q * (n - 1)).
 
-    ``bounds`` is a known span of the values (for probabilities, (0, 1)); it saves the
-    per-group span aggregate that the range split otherwise needs.
-
     Exact and distributed: values are reduced to distinct (group, value) counts, ranked by
     range-split running sums, and each distinct value checks which of the few requested
     ranks fall inside its own rank interval, so no task ever holds a whole group.
@@ -366,7 +344,7 @@ def exact_quantiles(
     v = values.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
     v, keys = _keys(v, groups)
     counts = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    cum = running_sums(counts, keys, value, ["c"], buckets, bounds)
+    cum = running_sums(counts, keys, value, ["c"], values_per_range)
     totals = counts.groupBy(*keys).agg(F.sum("c").alias("_n"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     ranked = cum.join(totals, keys, "inner").select(

@@ -45,8 +45,8 @@ def brute_ap(ys, ps):
     return out
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 512])
-def test_grouped_with_ties_matches_brute_force(spark, buckets):
+@pytest.mark.parametrize("values_per_range", [1, 70, 50_000])
+def test_grouped_with_ties_matches_brute_force(spark, values_per_range):
     rng = random.Random(7)
     ys, ps, gs = [], [], []
     for g in ("a", "b", "c"):
@@ -55,7 +55,7 @@ def test_grouped_with_ties_matches_brute_force(spark, buckets):
             ps.append(round(rng.random(), 1))  # coarse scores force many ties
             gs.append(g)
     df = frame(spark, ys, ps, gs)
-    out = {r["g"]: r for r in metrics.ranking_metrics(df, "label", "p", ["g"], buckets=buckets).collect()}
+    out = {r["g"]: r for r in metrics.ranking_metrics(df, "label", "p", ["g"], values_per_range=values_per_range).collect()}
     for g in ("a", "b", "c"):
         sel = [(int(y), p) for y, p, gg in zip(ys, ps, gs) if gg == g]
         y_, p_ = [s[0] for s in sel], [s[1] for s in sel]
@@ -70,10 +70,10 @@ def test_one_class_gives_null_auc(spark):
     assert r["average_precision"] == pytest.approx(1.0)
 
 
-def test_running_sums_without_bounds(spark):
+def test_running_sums_of_several_columns(spark):
     rows = [("x", float(v), 1, 2) for v in (-5, -1, 0, 3, 10, 11)]
     df = spark.createDataFrame(rows, "g string, v double, a int, b int")
-    out = metrics.running_sums(df, ["g"], "v", ["a", "b"], buckets=2).orderBy("v").collect()
+    out = metrics.running_sums(df, ["g"], "v", ["a", "b"], values_per_range=64).orderBy("v").collect()
     assert [r["cum_a"] for r in out] == [1, 2, 3, 4, 5, 6]
     assert [r["cum_b"] for r in out] == [2, 4, 6, 8, 10, 12]
 
@@ -105,11 +105,15 @@ def test_calibration_curve_right_closed(spark):
     assert math.isclose(sum(r["mean_predicted"] * r["n"] for r in out), sum(ps))
 
 
-@pytest.mark.parametrize("bounds", [None, (0.0, 1.0)])
-def test_crowded_scores_spread_over_ranges(spark, bounds):
-    crowd = F.lit(0.5) + F.col("id") * 1e-12
-    df = spark.range(5000).select(F.lit("x").alias("g"), F.when(F.col("id") == 0, 0.0).when(F.col("id") == 1, 1.0).otherwise(crowd).alias("v"), "id")
-    sizes = metrics.value_ranges(df, ["g"], "v", 16, bounds, 100).groupBy("_bucket").count().toPandas()["count"]
-    assert sizes.sum() == 5000 and sizes.max() <= 200
-    out = metrics.running_sums(df, ["g"], "v", ["id"], 16, bounds, 100).orderBy("v").toPandas()
+@pytest.mark.parametrize("outliers", [(0.0, 1.0), (1e3, 1e9), (-1e300, 1e3)])
+def test_crowded_values_spread_over_ranges(spark, outliers):
+    """Values that crowd in one place, with two far away: no range holds twice its share."""
+    crowd = F.lit(0.5) + F.col("id") * 1e-9
+    value = F.when(F.col("id") == 0, outliers[0]).when(F.col("id") == 1, outliers[1]).otherwise(crowd)
+    df = spark.range(60_000).select(F.lit("x").alias("g"), value.alias("v"), "id")
+    ranges = metrics.value_ranges(df, ["g"], "v", 2000).groupBy("_bucket").agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    ranges = ranges.orderBy("_bucket").toPandas()
+    assert ranges["n"].sum() == 60_000 and ranges["n"].max() <= 4000
+    assert (ranges["high"][:-1].values < ranges["low"][1:].values).all()
+    out = metrics.running_sums(df, ["g"], "v", ["id"], 2000).orderBy("v").toPandas()
     assert (out["cum_id"] == out["id"].cumsum()).all()

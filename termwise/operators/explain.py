@@ -8,13 +8,21 @@ explaining a table is a projection; only the per-input summaries aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termwise import spec
 from termwise.functions.columns import sigmoid
 from termwise.operators.scorecard import Scorecard
 
+#: Numbers in the composite rows that a task holds at once.
+COMPOSITE_CELLS = 1 << 21
+
 
 def background_sample(train: DataFrame, n: int = 100, seed: int = spec.SEED, keys: tuple[str, ...] = ("student_id", "term_id")) -> DataFrame:
     """min(n, rows) distinct training keys, the same for the same seed and input whatever the partitioning.
@@ -76,7 +84,8 @@ def permutation_contributions(
     rows: DataFrame,
     background: list[dict],
     inputs: tuple[str, ...],
-    score,
+    encode: Callable[[str, Sequence], np.ndarray],
+    score: Callable[[np.ndarray], np.ndarray],
     keys: tuple[str, ...] = ("student_id", "term_id"),
     seed: int = spec.SEED,
 ) -> DataFrame:
@@ -88,40 +97,42 @@ def permutation_contributions(
     at step j receives v(j + 1) - v(j), averaged over the two walks, so the base value v(0)
     plus the contributions rebuilds the row's own score exactly.
 
-    ``background`` is a small, fixed-size list of input rows (the background sample). Each row averages over it within
-    its own array expressions, so no row is multiplied and the cost is linear in the rows explained.
-    ``score`` maps a Column getter ``col(name)`` to the model score of a composite row (a Column).
+    ``background`` is a small, fixed-size list of input rows (the background sample). ``encode`` turns the values of one
+    input into floats, and ``score`` a matrix with a column per input into one score per row. Composite rows exist only
+    as matrices inside a task, some rows at a time, and each row moves once.
     """
     m = len(inputs)
-    kind = lambda f: "string" if f in spec.CATEGORICAL_FEATURES else "double"
-    sample = F.array(*[F.struct(*[F.lit(b.get(f)).cast(kind(f)).alias(f) for f in inputs]) for b in background])
     hashed = [F.struct(F.xxhash64(F.lit(seed), *keys, F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)]
     order = F.transform(F.array_sort(F.array(*hashed)), lambda e: e["i"])
-    place = {f: F.array_position("_order", F.lit(i)).cast("int") - 1 for i, f in enumerate(inputs)}
+    known = np.stack([encode(f, [b.get(f) for b in background]) for f in inputs], axis=1)
+    at_once = max(1, COMPOSITE_CELLS // ((m + 1) * m * len(background)))
+
+    def walk(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """v(0) to v(m) of each row, if input ``f`` is taken from the row after step ``at[f]``."""
+        from_row = at[:, None, :] < np.arange(m + 1)[None, :, None]
+        composite = np.where(from_row[:, :, None, :], x[:, None, None, :], known[None, None, :, :])
+        return score(composite.reshape(-1, m)).reshape(len(x), m + 1, len(known)).mean(axis=2)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = np.stack([encode(f, batch.column(f).to_pylist()) for f in inputs], axis=1)
+            places = np.argsort(batch.column("_order").flatten().to_numpy().reshape(-1, m), axis=1)
+            for low in range(0, batch.num_rows, at_once):
+                x, at = whole[low : low + at_once], places[low : low + at_once]
+                gain, ends = 0.0, 0.0
+                for place in (at, m - 1 - at):
+                    v = walk(x, place)
+                    gain = gain + (np.take_along_axis(v, place + 1, 1) - np.take_along_axis(v, place, 1)) / 2
+                    ends = ends + v[:, [0, m]] / 2
+                part = batch.slice(low, len(x))
+                columns = [*(part.column(k) for k in keys), pa.array(list(gain), pa.list_(pa.float64())), pa.array(ends[:, 0]), pa.array(ends[:, 1])]
+                yield pa.RecordBatch.from_arrays(columns, [*keys, "_gain", "base_value", "score"])
+
     # A row costs thousands of evaluations, so few rows already deserve many tasks: the number is not left to their size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.select(*keys, *inputs, order.alias("_order")).repartition(tasks, *keys).select("*", *[c.alias(f"_at_{f}") for f, c in place.items()])
-
-    def mean_scores(at: dict[str, Column]) -> Column:
-        """v(0) to v(m) of a walk in which input ``f`` is taken from the row after step ``at[f]``."""
-
-        def after(step: Column) -> Column:
-            of = lambda b: score(lambda f: F.when(at[f] < step, F.col(f)).otherwise(b[f]))
-            total = F.aggregate(sample, F.lit(0.0), lambda done, b: done + of(b))
-            return total / F.lit(float(len(background)))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(m)), after)
-
-    forward = {f: F.col(f"_at_{f}") for f in inputs}
-    backward = {f: F.lit(m - 1) - at for f, at in forward.items()}
-    walked = placed.select(
-        *keys, *[f"_at_{f}" for f in inputs], mean_scores(forward).alias("_forward"), mean_scores(backward).alias("_backward")
-    )
-
-    def gain(f: str) -> Column:
-        steps = ((F.col("_forward"), forward[f]), (F.col("_backward"), backward[f]))
-        return sum((v[at + 1] - v[at] for v, at in steps), F.lit(0.0)) / F.lit(2.0)
-
-    items = F.array(*[F.struct(F.lit(f).alias("feature"), gain(f).alias("contribution")) for f in inputs])
-    ends = [((F.col("_forward")[j] + F.col("_backward")[j]) / F.lit(2.0)).alias(n) for j, n in ((0, "base_value"), (m, "score"))]
-    return walked.select(*keys, F.inline(items), *ends)
+    numbers = [F.col(f) if f in spec.CATEGORICAL_FEATURES else F.col(f).cast("double").alias(f) for f in inputs]
+    placed = rows.select(*keys, *numbers, order.alias("_order")).repartition(tasks, *keys)
+    added = [T.StructField("_gain", T.ArrayType(T.DoubleType())), T.StructField("base_value", T.DoubleType()), T.StructField("score", T.DoubleType())]
+    walked = placed.mapInArrow(explain, T.StructType([placed.schema[k] for k in keys] + added))
+    each = F.arrays_zip(F.array(*map(F.lit, inputs)).alias("feature"), F.col("_gain").alias("contribution"))
+    return walked.select(*keys, F.inline(each).alias("feature", "contribution"), "base_value", "score")

@@ -18,14 +18,17 @@ centre or scale is missing contributes 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise import spec
 from termwise.functions.columns import sigmoid
 
+
 @dataclass(frozen=True)
 class Scorecard:
     """One model version's linear score card."""
@@ -98,6 +101,27 @@ class Scorecard:
     def calibrated(self, margin: Column) -> Column:
         return sigmoid(F.lit(self.platt_a) * margin + F.lit(self.platt_b))
 
+    # -- the same model on matrices, for explanations that score many made-up rows ------------
+
+    def encoded(self, feature: str, values: Sequence) -> np.ndarray:
+        """Values of one input as floats: numbers as they are (null as NaN), categories as their weight."""
+        if feature in self.numeric:
+            return np.array([np.nan if v is None else v for v in values], dtype=np.float64)
+        weights = self.categories.get(feature, {})
+        return np.array([weights.get(v, 0.0) for v in values], dtype=np.float64)
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """Calibrated probability of encoded rows, whose columns are the inputs in their order."""
+        margin = np.full(len(rows), self.intercept)
+        for k, feature in enumerate(self.inputs):
+            if feature in self.numeric:
+                center, scale, weight = self.numeric[feature]
+                if center is not None and scale:
+                    margin += np.nan_to_num(weight * (rows[:, k] - center) / scale, nan=0.0, posinf=np.inf, neginf=-np.inf)
+            else:
+                margin += rows[:, k]
+        return 1 / (1 + np.exp(-(self.platt_a * margin + self.platt_b)))
+
     def tier(self, risk: Column) -> Column:
         return (
             F.when(risk < F.lit(self.low_max), "low")

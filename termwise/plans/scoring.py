@@ -239,7 +239,7 @@ def permutation_contributions(spark: SparkSession, data_dir: str, background_row
     """Permutation Shapley values of the active model's calibrated probability for every test row.
 
     The background is the reproducible training sample; each test row costs
-    2 x 22 x ``background_rows`` model evaluations, computed as one distributed plan.
+    2 x 22 x ``background_rows`` model evaluations, done as matrices.
     """
     card = active_card(spark, data_dir)
     rows = feature_rows(spark, data_dir)
@@ -248,14 +248,7 @@ def permutation_contributions(spark: SparkSession, data_dir: str, background_row
     inputs = spec.MODEL_INPUTS
     background = [r.asDict() for r in train.join(keys, ["student_id", "term_id"], "left_semi").select(*inputs).collect()]
     test = rows.where(F.col(spec.LABEL).isNotNull() & (F.col("term_order") > card.validation_max_term_order))
-
-    def score(col):
-        margin = F.lit(card.intercept)
-        for f in inputs:
-            margin = margin + card.contribution_of(f, col(f))
-        return card.calibrated(margin)
-
-    return explain.permutation_contributions(test, background, inputs, score)
+    return explain.permutation_contributions(test, background, inputs, card.encoded, card.probabilities)
 
 
 def additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +291,7 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, data_dir: str, quantiles: tuple[float, float] = (0.6, 0.9)) -> DataFrame:
     rows, _ = _validation_scored(spark, data_dir)
-    q = metrics.exact_quantiles(rows.select("risk_probability"), [], "risk_probability", quantiles, bounds=(0.0, 1.0))
+    q = metrics.exact_quantiles(rows.select("risk_probability"), [], "risk_probability", quantiles)
     return q.agg(
         F.max(F.when(F.col("q") == quantiles[0], F.col("quantile"))).alias("low_max"),
         F.max(F.when(F.col("q") == quantiles[1], F.col("quantile"))).alias("medium_max"),

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwise.session import checkpoint_root
+from termwise.sources.numbered import add_record
+
 
 def export(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to ``path`` as Parquet or headered CSV, replacing old contents."""
@@ -46,36 +49,41 @@ def append_log(
 ) -> DataFrame:
     """Append scored rows to a prediction log folder under ``batch=<batch>`` with fresh increasing ids.
 
-    Ids continue above the log's current maximum and above ``above``: each new row gets that + 1 + a
-    monotonically increasing id, which is unique and needs no global sort or single task. Without a
+    Before it writes, an append reserves a range of ids above those of all appends before it and above ``above``, so two
+    appends at once never give the same id. Within the range a row's id needs no global sort or single task. Without a
     batch name every call appends. With one, a retry after a finished append adds nothing and returns the rows
     written then, so they keep their ids and newer batches stay the newest.
     """
     batch = batch or uuid.uuid4().hex
+    target = f"{log_dir}/batch={batch}"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(log_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    start = above
-    others = []
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch={batch}/_SUCCESS")):
-        return spark.read.parquet(f"{log_dir}/batch={batch}")
-    if fs.exists(path):
-        others = [
-            st.getPath().toString()
-            for st in fs.listStatus(path)
-            if st.isDirectory() and st.getPath().getName().startswith("batch=") and st.getPath().getName() != f"batch={batch}"
-        ]
-    if others:
-        start = max(start, spark.read.parquet(*others).agg(F.max("id")).first()[0] or 0)
-    out = rows.select(
-        (F.lit(start + 1) + F.monotonically_increasing_id()).alias("id"),
-        F.coalesce(F.col("logged_at_utc"), F.current_timestamp()).alias("logged_at_utc")
-        if "logged_at_utc" in rows.columns
-        else F.current_timestamp().alias("logged_at_utc"),
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")):
+        return spark.read.parquet(target)
+    checkpoint_root(spark)
+    logged_at = [F.col("logged_at_utc")] if "logged_at_utc" in rows.columns else []
+    held = rows.select(
+        F.monotonically_increasing_id().alias("id"),
+        F.coalesce(*logged_at, F.current_timestamp()).alias("logged_at_utc"),
         "model_version",
         "features",
         "persistence_probability",
         "risk_category",
-    )
-    out.write.mode("overwrite").parquet(f"{log_dir}/batch={batch}")
-    return spark.read.parquet(f"{log_dir}/batch={batch}")
+    ).checkpoint()
+    size = (held.agg(F.max("id")).first()[0] or 0) + 1
+
+    def next_range(newest: dict | None) -> dict:
+        start = max(above, newest["last"] if newest else _highest_id(spark, fs, log_dir)) + 1
+        return {"first": start, "last": start + size - 1, "batch": batch}
+
+    _, reserved = add_record(spark, f"{log_dir}/_id_ranges", next_range)
+    held.withColumn("id", F.col("id") + F.lit(reserved["first"])).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _highest_id(spark: SparkSession, fs, log_dir: str) -> int:
+    """The highest id of a log in which no range has been reserved yet."""
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch=*/_SUCCESS"))
+    batches = [s.getPath().getParent().toString() for s in found or []]
+    return (spark.read.parquet(*batches).agg(F.max("id")).first()[0] or 0) if batches else 0

@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from termwise.operators import features, training
+from termwise.plans import registry
 from termwise.plans.bundle import load_bundle, save_bundle, score_with_bundle
 from termwise.sources import sinks
 from termwise.sources.ingest import read_reviewed_panel
@@ -89,3 +91,33 @@ def test_appends_without_a_name_keep_earlier_rows(spark):
     assert min(r["id"] for r in first) > 500
     assert min(r["id"] for r in second) > max(r["id"] for r in first)
     assert spark.read.parquet(base).count() == 4
+
+
+def test_appends_at_once_give_distinct_ids(spark):
+    base = tempfile.mkdtemp(prefix="log-")
+    rows = spark.createDataFrame(
+        [("v", "{}", 0.7, "low")] * 50, "model_version string, features string, persistence_probability double, risk_category string"
+    )
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda _: sinks.append_log(spark, base, rows, above=10), range(6)))
+    log = spark.read.parquet(base)
+    assert log.count() == log.select("id").distinct().count() == 300
+    assert log.agg(F.min("id")).first()[0] > 10
+
+
+def test_a_switch_of_models_holds_for_scoring_until_it_is_taken_back(spark):
+    registry_dir = tempfile.mkdtemp(prefix="registry-") + "/models"
+    rows = spark.createDataFrame([("a", "t", 1.0, 0.0), ("b", "t", 2.0, 1.0), ("c", "t", 3.0, 0.0), ("d", "t", 4.0, 1.0)], "student_id string, term_id string, term_gpa double, persisted_next_term double")
+    design = training.Design((("term_gpa", 2.5, 1.0),), ())
+    model = training.fit_logistic(training.model_frame(rows, design))
+    with pytest.raises(ValueError, match="no model is active"):
+        registry.score_with_active(spark, registry_dir, rows)
+    for version in ("first", "second"):
+        meta = {"model_version": version, "selected": "logistic", "design": design.to_rows(), "platt_a": 1.0, "platt_b": 0.0, "low_max": 0.3, "medium_max": 0.5, "members": ["logistic"]}
+        registry.activate(spark, registry_dir, save_bundle(spark, tempfile.mkdtemp(prefix="bundle-"), {"logistic": model}, meta))
+        assert {r["model_version"] for r in registry.score_with_active(spark, registry_dir, rows).collect()} == {version}
+    assert registry.roll_back(spark, registry_dir) == "first"
+    assert registry.active_bundle(spark, registry_dir).metadata["model_version"] == "first"
+    assert registry.roll_back(spark, registry_dir) is None
+    with pytest.raises(ValueError, match="no model is active"):
+        registry.active_bundle(spark, registry_dir)

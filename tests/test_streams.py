@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,27 @@ def test_score_stream_restart_and_redelivery(spark, small_dir):
     assert rejected.where(F.size("errors") == 0).count() == 0
 
 
+def test_ids_are_forgotten_after_the_delay(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(base, "requests")
+    requests = read_table(spark, small_dir, "scoring_requests").dropDuplicates(["request_id"]).orderBy("request_id").limit(300).cache()
+    card = active_scorecard(read_table(spark, small_dir, "model_versions"), read_table(spark, small_dir, "model_weights"))
+    paths = score_stream.ScoreStreamPaths(f"{base}/log", f"{base}/rejected", f"{base}/checkpoint")
+
+    def run(rows):
+        """Ids remembered after another file has been read."""
+        rows.write.mode("append").parquet(source)
+        query = score_stream.start_score_stream(spark, source, card, paths, redelivery_delay="3 seconds")
+        query.awaitTermination()
+        return query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+
+    assert run(requests) == 300
+    logged = score_stream.read_log(spark, paths.log).count()
+    time.sleep(4)
+    assert run(requests.limit(5)) <= 5  # seen again after the delay, and only these are remembered now
+    assert logged <= score_stream.read_log(spark, paths.log).count() <= logged + 5
+
+
 def test_drift_stream_equals_batch(spark, small_dir):
     base = tempfile.mkdtemp(prefix="drift-stream-")
     source = os.path.join(base, "log")

@@ -9,6 +9,8 @@ runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ KINDS = ("email", "ip", "card", "phone", "revealing", "related")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+\-])|\G)[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ \-]?[0-9])++",
+    "card": r"[0-9](?:[ \-]?[0-9]){11,}+",  # shorter numbers are no cards
     "phone": r"\+[0-9][ ().0-9\-]+[0-9]",
 }
 VALID_IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}"
@@ -33,24 +35,68 @@ WORD = r"[\p{L}\p{N}\p{M}]++"
 #: A word that touches neither end of a piece of text, where it could be cut.
 WHOLE_WORD = r"(?<=[^\p{L}\p{N}\p{M}])[\p{L}\p{N}\p{M}]++(?=[^\p{L}\p{N}\p{M}])"
 
+#: Characters in a piece of text, and a letter that stands for those of an entity while words are looked for.
+PIECE = 4096
+HIDDEN = "\ua015"
+
 MIN_CONTEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often a function inside refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, result: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` gives for each item in turn, as an array of type ``result``.
+
+    ``step`` takes the position reached in the text and an item, and returns the next position and the item's result.
+    Adding to an array copies it, so results are gathered in runs of about the square root of their number.
+    """
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    state = lambda at, done: F.struct(at.alias("at"), done.alias("done"))
+
+    def add(run: Column, item: Column) -> Column:
+        at, value = step(run["at"], item)
+        return state(at, F.concat(run["done"], F.array(value)))
+
+    def add_run(all_runs: Column, run: Column) -> Column:
+        finish = lambda r: state(r["at"], F.concat(all_runs["done"], F.array(r["done"])))
+        return F.aggregate(run, state(all_runs["at"], none(result)), add, finish)
+
+    def in_runs(array: Column) -> Column:
+        length = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(array))).cast("int"))
+        runs = F.transform(F.sequence(F.lit(0), F.size(array), length), lambda first: F.slice(array, first + 1, length))
+        return F.flatten(F.aggregate(runs, state(F.lit(0).cast("long"), none(f"array<{result}>")), add_run, lambda r: r["done"]))
+
+    return _with(items, in_runs)
+
+
+def _pieces(text: Column) -> Column:
+    """The text in pieces of equal length: to cut from the text itself, its characters are counted from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    first = F.floor(start / PIECE).cast("int")
+    near = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+    return F.substring(near, (start % PIECE + 1).cast("int"), (end - start).cast("int"))
+
+
 def _matches(text: Column, pattern: str | Column) -> Column:
     """``value``, ``start`` and ``end`` of all matches: a match starts where the gaps and matches before it end."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, F.lit(pattern), -1)
-    empty = F.array().cast("array<struct<value:string,start:bigint,end:bigint>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0).cast("long")) + F.length(pair["gap"])
-        span = F.struct(pair["value"].alias("value"), start.alias("start"), (start + F.length(pair["value"])).alias("end"))
-        return F.concat(done, F.array(span))
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        return end, F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"))
-    return F.aggregate(pairs, empty, add)
+    pairs = _with(found, lambda f: F.arrays_zip(F.slice(gaps, 1, F.size(f)).alias("gap"), f.alias("value")))
+    return _walk(pairs, "struct<value:string,start:bigint,end:bigint>", place)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -86,10 +132,10 @@ def _span(match: Column, rank: int, value: Column) -> Column:
 def _surroundings(docs: DataFrame) -> DataFrame:
     """One row per entity found: its text, the entity, a hash of the text on both sides, and the words there."""
 
-    def sides(s: Column) -> Column:
+    def sides(pieces: Column, s: Column) -> Column:
         low = F.greatest(s["start"] - REACH, F.lit(0))
-        left = F.substring("text", (low + 1).cast("int"), (s["start"] - low).cast("int"))
-        right = F.substring("text", (s["end"] + 1).cast("int"), F.lit(REACH))
+        left = _between(pieces, low, s["start"])
+        right = _between(pieces, s["end"], s["end"] + REACH)
         # The first and last word of a text are whole, unlike words at the edge of what is looked at.
         return F.struct(
             F.concat_ws(":", s["rank"], F.lower(s["value"])).alias("entity"),
@@ -98,7 +144,8 @@ def _surroundings(docs: DataFrame) -> DataFrame:
         )
 
     words = [F.regexp_extract_all(F.lower(side), F.lit(WHOLE_WORD), F.lit(0)) for side in ("s.left", "s.right")]
-    each = _mark_entities(docs).select("text_id", F.explode(F.transform("entities", sides)).alias("s"))
+    around = _with(_pieces(F.col("text")), lambda pieces: F.transform("entities", lambda s: sides(pieces, s)))
+    each = _mark_entities(docs).select("text_id", F.explode(F.when(F.size("entities") > 0, around)).alias("s"))
     return each.select(
         "text_id", "s.entity", F.xxhash64("s.left", "s.right").alias("context"), F.array_distinct(F.concat(*words)).alias("words")
     )
@@ -133,6 +180,21 @@ def _disclosing_words(docs: DataFrame, beside: DataFrame) -> DataFrame:
     return together.join(seen, "word").groupBy("word").agg(F.max(share).alias("share"))
 
 
+def _hide_entities() -> Column:
+    """``text`` with every letter and digit of its ``entities`` replaced, so that no word is found that touches them."""
+
+    def hide(pieces: Column, at: Column, s: Column) -> tuple[Column, Column]:
+        start, end = F.greatest(at, s["start"]), F.greatest(at, s["end"])
+        hidden = F.regexp_replace(_between(pieces, start, end), r"[\p{L}\p{N}\p{M}]", HIDDEN)
+        return end, F.concat(_between(pieces, at, start), hidden)
+
+    length = F.length("text").cast("long")
+    places = F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    places = F.concat(places, F.array(F.struct(length.alias("start"), length.alias("end"))))
+    parts = _with(_pieces(F.col("text")), lambda pieces: _walk(places, "string", lambda at, s: hide(pieces, at, s)))
+    return F.array_join(parts, "")
+
+
 def _written(rows: DataFrame, name: str) -> DataFrame:
     path = work_path(rows.sparkSession, name)
     rows.write.parquet(path)
@@ -155,12 +217,12 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
 
     def occurrences(kind: str) -> Column:
         any_of = F.concat(F.lit(r"(?<![\p{L}\p{N}\p{M}])(?:"), F.array_join(kind, "|"), F.lit(r")(?![\p{L}\p{N}\p{M}])"))
-        found = F.when(F.size(kind) > 0, _matches(F.col("text"), any_of))
-        free = F.filter(found, lambda w: ~F.exists("entities", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
-        return F.coalesce(F.transform(free, lambda m: _span(m, KINDS.index(kind), m["value"])), F.array())
+        found = F.when(F.size(kind) > 0, _matches(F.col("free_text"), any_of))
+        return F.coalesce(F.transform(found, lambda m: _span(m, KINDS.index(kind), m["value"])), F.array())
 
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_id")).join(named, F.col("text_id") == F.col("of_text"), "left")
     marked = _mark_entities(rows.select("row", "revealing", "related", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text")))
+    marked = marked.withColumn("free_text", F.when(F.col("revealing").isNotNull(), _hide_entities()))
     every = F.array_sort(F.concat("entities", occurrences("revealing"), occurrences("related")))
     kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
     return marked.select("row", F.transform(every, lambda s: F.struct(kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
@@ -186,13 +248,16 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.col("row")[text_col]
 
-    def replace(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        word = F.when(s["kind"] == "revealing", "").when(s["kind"] == "related", "[word]").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        new = F.struct(F.concat(done["text"], gap, word).alias("text"), s["end"].alias("at"))
-        return F.when(s["start"] >= done["at"], new).otherwise(done)
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    finish = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, replace, finish))
+    def replace(pieces: Column, at: Column, s: Column) -> tuple[Column, Column]:
+        named = F.when(s["kind"] == "related", "[word]").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+        word = F.when(s["kind"].isin("revealing", "end"), "").otherwise(named)
+        counts = s["start"] >= at
+        new = F.concat(_between(pieces, at, s["start"]), word)
+        return F.when(counts, s["end"]).otherwise(at), F.when(counts, new).otherwise("")
+
+    length = F.length(text).cast("long")
+    end = F.struct(F.lit("end").alias("kind"), length.alias("start"), length.alias("end"))
+    spans = F.concat("spans", F.array(end))
+    parts = _with(_pieces(text), lambda pieces: _walk(spans, "string", lambda at, s: replace(pieces, at, s)))
+    clean = F.when(F.size("spans") == 0, text).otherwise(F.array_join(parts, ""))
     return _with_spans(docs, text_col).select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -143,3 +143,16 @@ def test_long_runs_of_token_starts_are_read_once():
     begin = time.perf_counter()
     assert secret_scan.secret_spans(text, text.encode()) == []
     assert time.perf_counter() - begin < 5
+
+
+def test_long_logs_take_time_in_proportion_to_their_length(spark):
+    # Made-up logs: short numbers, addresses and card numbers, about 1 MB each.
+    numbers = " ".join(str(10 + i % 90) for i in range(350_000))
+    hosts = " ".join(f"10.0.{i % 250}.{i % 99} ok" for i in range(65_000))
+    cards = "4111 1111 1111 1111; " * 50_000
+    plain = [(10 + i, f"all is ok on day {i}") for i in range(300)]
+    rows = documents(spark, [(1, numbers), (2, hosts), (3, cards), *plain]).repartition(8, "doc_id")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(rows).collect()}
+    assert time.monotonic() - began < 120
+    assert clean[1] == numbers and clean[2] == " ".join(["[ip] ok"] * 65_000) and clean[3] == "[card]; " * 50_000

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise import spec
-from termwise.operators import cohorts, features, quality
+from termwise.operators import cohorts, features, patterns, quality
 from termwise.session import work_path
 from termwise.sources.ingest import ReviewedPanel, read_reviewed_panel, write_loaded_panel
 from termwise.sources.tables import read_table
@@ -227,6 +227,11 @@ def student_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.student_outcomes(feature_rows(spark, data_dir))
 
 
+def risk_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Combinations of signals over three attended terms, and how often students then fail to return."""
+    return patterns.risk_patterns(feature_rows(spark, data_dir), min_share)
+
+
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the loaded panel and its features as named tables, and compare each with what was written.
 

@@ -19,6 +19,7 @@ from termwise.operators.scorecard import Scorecard, active_scorecard, load_score
 from termwise.operators.training import fit_platt
 from termwise.plans.panel import feature_rows, last_term_order
 from termwise.session import work_path
+from termwise.sources.numbered import latest_record
 from termwise.sources.tables import read_table
 
 SCORED_COLUMNS = (
@@ -34,8 +35,18 @@ SCORED_COLUMNS = (
 )
 
 
-def active_card(spark: SparkSession, data_dir: str) -> Scorecard:
-    return active_scorecard(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "model_weights"))
+#: Session setting that names the folder where switches of the active version are recorded.
+REGISTRY_SETTING = "termwise.versions.dir"
+
+
+def active_card(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> Scorecard:
+    """The version last switched to, or the one marked active where no switch is recorded."""
+    versions, weights = read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "model_weights")
+    registry = registry_dir or spark.conf.get(REGISTRY_SETTING, None)
+    switched = latest_record(spark, registry)[1] if registry else None
+    if switched:
+        versions = versions.withColumn("active", F.col("model_version") == switched["model_version"])
+    return active_scorecard(versions, weights)
 
 
 def scored_features(spark: SparkSession, data_dir: str, card: Scorecard | None = None, labeled_only: bool = True) -> tuple[DataFrame, Scorecard]:

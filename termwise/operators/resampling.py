@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.hashed import STEP, uniform
+
 #: Draws that are worked on at once, which bounds the memory of a task.
 DRAWS_AT_ONCE = 100
 #: Chance of at most 0, 1, 2 ... copies of an entity in a draw.
@@ -27,11 +29,8 @@ COPIES = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 def copies_drawn(entities: np.ndarray, draws: np.ndarray, seed: int) -> np.ndarray:
     """Copies of each entity (rows) in each draw (columns). Draw 0 is the data as it is."""
     with np.errstate(over="ignore"):
-        x = entities.astype(np.uint64)[:, None] + (draws.astype(np.uint64) + np.uint64(seed) * np.uint64(1 << 32)) * np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-        x ^= x >> np.uint64(31)
-    copies = np.searchsorted(COPIES, (x >> np.uint64(11)) / float(1 << 53), side="right").astype(np.float64)
+        x = entities.astype(np.uint64)[:, None] + (draws.astype(np.uint64) + np.uint64(seed) * np.uint64(1 << 32)) * STEP
+    copies = np.searchsorted(COPIES, uniform(x), side="right").astype(np.float64)
     copies[:, draws == 0] = 1.0
     return copies
 

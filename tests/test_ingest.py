@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+import panel_builders as build
+from termwise.operators.features import build_feature_table
+from termwise.sources import ingest
 from termwise.sources.ingest import one_of_each
 
 
@@ -17,3 +20,14 @@ def test_copies_go_without_a_table_of_rows_in_memory(spark):
     windowed = kept.withColumn("n", F.expr("count(1) over (partition by student_id, term_id)"))
     plan = windowed._jdf.queryExecution().sparkPlan().toString() + windowed._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan and windowed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_tasks_of_the_feature_table_do_not_grow_with_the_panel(spark, monkeypatch):
+    students = build.students(spark, [build.student(f"s{i}") for i in range(20)])
+    rows = [build.enrollment(f"s{i}", f"T{t:02d}", t) for i in range(20) for t in range(1, 4)]
+    panel = lambda: ingest.review_panel(build.terms(spark), students, build.enrollments(spark, rows))
+    few = build_feature_table(panel().accepted_enrollments)
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 4)
+    many = build_feature_table(panel().accepted_enrollments)
+    assert many.rdd.getNumPartitions() == 15 > few.rdd.getNumPartitions()
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) and many.count() == 60

@@ -24,14 +24,18 @@ from termwise.operators.scorecard import Scorecard
 COMPOSITE_CELLS = 1 << 21
 
 
-def background_sample(train: DataFrame, n: int = 100, seed: int = spec.SEED, keys: tuple[str, ...] = ("student_id", "term_id")) -> DataFrame:
+def background_sample(
+    train: DataFrame, n: int = 100, seed: int = spec.SEED, keys: tuple[str, ...] = ("student_id", "term_id"), columns: tuple[str, ...] = ()
+) -> DataFrame:
     """min(n, rows) distinct training keys, the same for the same seed and input whatever the partitioning.
 
     Each row's rank is a seeded 64-bit hash of its key, so every row is equally likely and
-    the choice is a distributed top-n (each partition keeps its own n best before merging).
+    the choice is a distributed top-n (each partition keeps its own n best before merging). With ``columns`` these come
+    along in the same pass; each key must then occur in one row only.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    return train.select(*keys).distinct().withColumn("_h", h).orderBy("_h", *keys).limit(n).drop("_h")
+    rows = train.select(*keys, *columns) if columns else train.select(*keys).distinct()
+    return rows.withColumn("_h", h).orderBy("_h", *keys).limit(n).drop("_h")
 
 
 def value_text(feature: str) -> Column:
@@ -88,6 +92,7 @@ def permutation_contributions(
     score: Callable[[np.ndarray], np.ndarray],
     keys: tuple[str, ...] = ("student_id", "term_id"),
     seed: int = spec.SEED,
+    additive: bool = False,
 ) -> DataFrame:
     """Model-agnostic Shapley values by antithetic permutation sampling (Strumbelj and Kononenko, 2014).
 
@@ -100,12 +105,24 @@ def permutation_contributions(
     ``background`` is a small, fixed-size list of input rows (the background sample). ``encode`` turns the values of one
     input into floats, and ``score`` a matrix with a column per input into one score per row. Composite rows exist only
     as matrices inside a task, some rows at a time, and each row moves once.
+
+    Many models score a sum with one part per input. For these set ``additive``: ``encode`` then gives an input's part of
+    the sum, and ``score`` turns an array of sums into scores. The same composite rows are scored, but their sums are
+    running sums along the walk, which takes a fraction of the time.
     """
     m = len(inputs)
     hashed = [F.struct(F.xxhash64(F.lit(seed), *keys, F.lit(i)).alias("h"), F.lit(i).alias("i")) for i in range(m)]
     order = F.transform(F.array_sort(F.array(*hashed)), lambda e: e["i"])
     known = np.stack([encode(f, [b.get(f) for b in background]) for f in inputs], axis=1)
-    at_once = max(1, COMPOSITE_CELLS // ((m + 1) * m * len(background)))
+    at_once = max(1, COMPOSITE_CELLS // ((m + 1) * (1 if additive else m) * len(background)))
+
+    def walk_sums(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """``walk`` for parts of a sum: those taken from the row so far, and those still to come from the background."""
+        order = np.argsort(at, axis=1)
+        taken, left = np.zeros((len(x), m + 1, 1)), np.zeros((len(x), m + 1, len(known)))
+        taken[:, 1:, 0] = np.cumsum(np.take_along_axis(x, order, axis=1), axis=1)
+        left[:, :m] = np.cumsum(known.T[order[:, ::-1]], axis=1)[:, ::-1]
+        return score(taken + left).mean(axis=2)
 
     def walk(x: np.ndarray, at: np.ndarray) -> np.ndarray:
         """v(0) to v(m) of each row, if input ``f`` is taken from the row after step ``at[f]``."""
@@ -121,7 +138,7 @@ def permutation_contributions(
                 x, at = whole[low : low + at_once], places[low : low + at_once]
                 gain, ends = 0.0, 0.0
                 for place in (at, m - 1 - at):
-                    v = walk(x, place)
+                    v = (walk_sums if additive else walk)(x, place)
                     gain = gain + (np.take_along_axis(v, place + 1, 1) - np.take_along_axis(v, place, 1)) / 2
                     ends = ends + v[:, [0, m]] / 2
                 part = batch.slice(low, len(x))

@@ -110,17 +110,25 @@ class Scorecard:
         weights = self.categories.get(feature, {})
         return np.array([weights.get(v, 0.0) for v in values], dtype=np.float64)
 
+    def _part(self, feature: str, x: np.ndarray) -> np.ndarray:
+        if feature not in self.numeric:
+            return x
+        center, scale, weight = self.numeric[feature]
+        if center is None or not scale:
+            return np.zeros(len(x))
+        return np.nan_to_num(weight * (x - center) / scale, nan=0.0, posinf=np.inf, neginf=-np.inf)
+
+    def parts(self, feature: str, values: Sequence) -> np.ndarray:
+        """Log-odds contributions of values of one input."""
+        return self._part(feature, self.encoded(feature, values))
+
+    def probability_of_sum(self, contributions: np.ndarray) -> np.ndarray:
+        """Calibrated probability of rows from the sums of their contributions."""
+        return 1 / (1 + np.exp(-(self.platt_a * (self.intercept + contributions) + self.platt_b)))
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Calibrated probability of encoded rows, whose columns are the inputs in their order."""
-        margin = np.full(len(rows), self.intercept)
-        for k, feature in enumerate(self.inputs):
-            if feature in self.numeric:
-                center, scale, weight = self.numeric[feature]
-                if center is not None and scale:
-                    margin += np.nan_to_num(weight * (rows[:, k] - center) / scale, nan=0.0, posinf=np.inf, neginf=-np.inf)
-            else:
-                margin += rows[:, k]
-        return 1 / (1 + np.exp(-(self.platt_a * margin + self.platt_b)))
+        return self.probability_of_sum(sum(self._part(f, rows[:, k]) for k, f in enumerate(self.inputs)))
 
     def tier(self, risk: Column) -> Column:
         return (

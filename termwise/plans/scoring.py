@@ -250,16 +250,15 @@ def permutation_contributions(spark: SparkSession, data_dir: str, background_row
     """Permutation Shapley values of the active model's calibrated probability for every test row.
 
     The background is the reproducible training sample; each test row costs
-    2 x 22 x ``background_rows`` model evaluations, done as matrices.
+    2 x 22 x ``background_rows`` model evaluations, done as matrices of running sums.
     """
     card = active_card(spark, data_dir)
     rows = feature_rows(spark, data_dir)
     train = rows.where(F.col(spec.LABEL).isNotNull() & (F.col("term_order") <= card.train_max_term_order))
-    keys = explain.background_sample(train, background_rows)
     inputs = spec.MODEL_INPUTS
-    background = [r.asDict() for r in train.join(keys, ["student_id", "term_id"], "left_semi").select(*inputs).collect()]
+    background = [r.asDict() for r in explain.background_sample(train, background_rows, columns=inputs).collect()]
     test = rows.where(F.col(spec.LABEL).isNotNull() & (F.col("term_order") > card.validation_max_term_order))
-    return explain.permutation_contributions(test, background, inputs, card.encoded, card.probabilities)
+    return explain.permutation_contributions(test, background, inputs, card.parts, card.probability_of_sum, additive=True)
 
 
 def additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:

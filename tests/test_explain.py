@@ -90,12 +90,24 @@ def test_a_card_scores_matrices_as_it_scores_columns(spark):
     assert card.probabilities(matrix).tolist() == pytest.approx([r["persistence_probability"] for r in held], abs=1e-14)
 
 
+def test_running_sums_give_the_values_of_composite_rows(spark):
+    numeric, categories = {"term_gpa": (3.0, 0.5, 0.8), "credits_attempted": (12.0, 4.0, -0.3)}, {"program": {"Biology": 0.25}}
+    card = Scorecard("v", 0.5, 1.3, -0.2, 0.2, 0.5, 1, 2, numeric, categories, inputs=INPUTS)
+    table = rows(spark).unionByName(rows(spark).limit(1).selectExpr("'S9' AS student_id", "term_id", "CAST(NULL AS double) AS term_gpa", "1.0 AS credits_attempted", "CAST(NULL AS string) AS program"))
+    whole = explain.permutation_contributions(table, BACKGROUND, INPUTS, card.encoded, card.probabilities)
+    summed = explain.permutation_contributions(table, BACKGROUND, INPUTS, card.parts, card.probability_of_sum, additive=True)
+    values = lambda df: [x for r in df.orderBy("student_id", "feature").collect() for x in r[3:]]
+    assert len(values(summed)) == 36 and values(summed) == pytest.approx(values(whole), abs=1e-14)
+
+
 def test_background_sample_is_reproducible(spark):
     df = spark.range(500).select(F.format_string("S%04d", "id").alias("student_id"), F.lit("T1").alias("term_id"))
     a = explain.background_sample(df.repartition(1), 100).collect()
     b = explain.background_sample(df.repartition(13), 100).collect()
     assert len(a) == 100 and sorted(a) == sorted(b)
     assert len(explain.background_sample(df.limit(30), 100).collect()) == 30
+    with_values = explain.background_sample(df.withColumn("x", F.lit(1)), 100, columns=("x",)).collect()
+    assert sorted(r[:2] for r in with_values) == sorted(tuple(r) for r in a) and {r["x"] for r in with_values} == {1}
 
 
 def test_explaining_moves_each_row_once(spark):

@@ -39,22 +39,24 @@ def histories(rows: DataFrame, numeric: int) -> list[History]:
     ``rows`` holds ``period``, ``label`` and the array ``x``, whose first ``numeric`` entries get standardised.
     """
     y = F.col("label")
-    each = [f(F.col("x")[i]).alias(f"{name}{i}") for name, f in (("mean", F.avg), ("spread", F.var_pop)) for i in range(numeric)]
+    each = [f(F.col("x")[i]).alias(f"{name}{i}") for name, f in (("mean", F.avg), ("spread", F.var_pop), ("low", F.min), ("high", F.max)) for i in range(numeric)]
     per_period = rows.groupBy("period").agg(F.count_if(y == 0).alias("zeros"), F.count_if(y == 1).alias("ones"), F.first(F.size("x")).alias("size"), *each)
     out, zeros, ones = [], 0, 0
     mean, squares = np.zeros(numeric), np.zeros(numeric)
+    low, high = np.full(numeric, np.inf), np.full(numeric, -np.inf)
     for r in per_period.orderBy("period").collect():
         n = zeros + ones
         if zeros and ones:
             scale = np.sqrt(squares / n)
-            scale[scale == 0] = 1.0
+            scale[low == high] = 1.0  # the deviation of a constant may be off zero by a rounding error
             own = np.eye(r["size"] + 1)
             own[range(numeric), range(numeric)] = 1 / scale
             own[:numeric, -1] = -mean / scale
             out.append(History(r["period"], n, (n / (2 * zeros), n / (2 * ones)), own))
         more = r["zeros"] + r["ones"]
-        step = np.array([r[f"mean{i}"] for i in range(numeric)]) - mean
-        squares = squares + more * np.array([r[f"spread{i}"] for i in range(numeric)]) + step**2 * n * more / (n + more)
+        means, spreads, lows, highs = (np.array([r[f"{name}{i}"] for i in range(numeric)]) for name in ("mean", "spread", "low", "high"))
+        low, high, step = np.minimum(low, lows), np.maximum(high, highs), means - mean
+        squares = squares + more * spreads + step**2 * n * more / (n + more)
         mean = mean + step * more / (n + more)
         zeros, ones = zeros + r["zeros"], ones + r["ones"]
     return out
